@@ -23,6 +23,7 @@ from subsight.operators.attribution import (
     attribute_all, attribute_first, expand_copies, install_map,
 )
 from subsight.operators.dedup import keep_first
+from subsight.operators.distinct import approx_distinct
 from subsight.operators.stages import classify_payments
 from subsight.sources.notes import exclusion_pairs
 from subsight.tables import read_table
@@ -307,6 +308,23 @@ def exclusion_impact(payments: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def weekly_payers_approx(payments: DataFrame) -> DataFrame:
+    """Estimated distinct successful payers per ISO week and package id, with the exact payment count."""
+    rows = with_iso_week(successful_payments(payments).filter(F.col("paid_at").isNotNull()))
+    rep = approx_distinct(rows, ["iso_year", "iso_week", "package_id"], "email", "payers_estimate",
+                          extra_aggs=[F.count(F.lit(1)).alias("payments")])
+    return rep.select("iso_year", "iso_week", "package_id", "payments", "payers_estimate")
+
+
+def monthly_payers_approx(staged: DataFrame, installs: DataFrame) -> DataFrame:
+    """Estimated distinct converting payers per month and tracker, with exact revenue."""
+    rows = with_month(attribute_first(staged.filter(F.col("stage") == "full"), installs)
+                      .filter(F.col("paid_at").isNotNull()))
+    revenue = F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY).alias("revenue")
+    rep = approx_distinct(rows, ["year", "month", "tracker"], "email", "payers_estimate", extra_aggs=[revenue])
+    return rep.select("year", "month", "tracker", "revenue", "payers_estimate")
+
+
 # --------------------------------------------------------------------------- runs over a folder of tables
 
 def _stages(spark: SparkSession, root: str, rule: str = "after_promo") -> DataFrame:
@@ -420,3 +438,11 @@ def run_attribution_coverage(spark: SparkSession, root: str) -> DataFrame:
 def run_exclusion_impact(spark: SparkSession, root: str) -> DataFrame:
     pairs = exclusion_pairs(read_table(spark, root, "exclusion_notes"), "team.example")
     return exclusion_impact(read_table(spark, root, "payments"), pairs)
+
+
+def run_weekly_payers_approx(spark: SparkSession, root: str) -> DataFrame:
+    return weekly_payers_approx(read_table(spark, root, "payments"))
+
+
+def run_monthly_payers_approx(spark: SparkSession, root: str) -> DataFrame:
+    return monthly_payers_approx(_stages(spark, root), read_table(spark, root, "installs"))
