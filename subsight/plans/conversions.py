@@ -55,9 +55,18 @@ def successful_payments(payments: DataFrame, keep_null_package: bool = False) ->
     return one_per_payment(payments).filter(ok)
 
 
-def payment_stages(payments: DataFrame, rule: str = "after_promo") -> DataFrame:
-    """Every successful payment with its lifecycle ``stage`` under ``rule``."""
+def payment_stages(payments: DataFrame, rule: str = "after_promo", materialize: bool = True) -> DataFrame:
+    """Every successful payment with its lifecycle ``stage`` under ``rule``.
+
+    The classifier reads the deduplicated payments more than once (for each
+    per-subscription minimum and for the rows themselves). With
+    ``materialize`` they are computed once and checkpointed to the session's
+    checkpoint folder, so the dedup shuffle is not repeated per branch and the
+    lineage a lost executor would replay stops there.
+    """
     ok = successful_payments(payments).select(*STAGE_COLUMNS, "payment_type", "promo")
+    if materialize:
+        ok = ok.checkpoint(eager=True)
     return classify_payments(ok, rule).select(*STAGE_COLUMNS, "stage")
 
 

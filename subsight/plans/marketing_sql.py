@@ -24,8 +24,8 @@ rows_ AS (
 
 ANALYTICS_REPORT_ROWS_SQL = "WITH " + _LATEST + """
 SELECT report, account_id, app_id, date_from, date_to, response_id, row_index,
-       list_transform(e.dimensions, d -> d.id) AS dim_ids,
-       list_transform(e.dimensions, d -> d.name) AS dim_names,
+       list_transform(e.dimensions, lambda d: d.id) AS dim_ids,
+       list_transform(e.dimensions, lambda d: d.name) AS dim_names,
        e.metrics AS metrics
 FROM rows_"""
 
