@@ -54,9 +54,10 @@ def read_export_text(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole (``wholetext``) so line numbers are exact; export
     files are weekly and small, and many files still read in parallel.
     """
-    files = spark.read.option("wholetext", True).text(path).select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
-        F.split(F.col("value"), "\r?\n").alias("lines"))
+    # File names come URL-encoded from the path; a literal '+' is kept as such.
+    name = F.url_decode(F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B"))
+    files = spark.read.text(path, wholetext=True).select(
+        name.alias("file_name"), F.split(F.col("value"), "\r?\n").alias("lines"))
     return files.select("file_name", F.posexplode("lines").alias("pos", "line")).select(
         "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
