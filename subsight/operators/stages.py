@@ -47,6 +47,19 @@ def order_key(paid_at: str = "paid_at", tie: str = "payment_id") -> Column:
     return F.struct(F.col(paid_at).isNull().alias("n"), F.col(paid_at).alias("t"), F.col(tie).alias("id"))
 
 
+def _eligible(rule: str) -> Column:
+    """Whether a payment may be the conversion, given ``_fp``, its subscription's first promo key."""
+    not_promo_auto = ~F.col("_promo") & F.col("_auto")
+    if rule == "first_autopay":
+        return not_promo_auto
+    after_promo = F.coalesce(F.col("_k") > F.col("_fp"), F.lit(False))
+    eligible = not_promo_auto & after_promo
+    if rule == "promo_or_primary":
+        no_promo_before = F.col("_fp").isNull() | (F.col("_k") < F.col("_fp"))
+        eligible = eligible | (~F.col("_promo") & F.col("_prim") & no_promo_before)
+    return eligible
+
+
 def classify_payments(payments: DataFrame, rule: str = "after_promo",
                       keys=SUBSCRIPTION, stage_col: str = "stage") -> DataFrame:
     """Add ``stage_col`` to each payment (one row per payment, keys non-null)."""
@@ -61,21 +74,19 @@ def classify_payments(payments: DataFrame, rule: str = "after_promo",
           .withColumn("_prim", F.coalesce(kind == PRIMARY, F.lit(False))))
 
     if rule == "first_autopay":
-        eligible = ~F.col("_promo") & F.col("_auto")
+        per_sub = df.groupBy(*keys).agg(
+            F.min(F.when(_eligible(rule), F.col("_k"))).alias("_fe"),
+            F.lit(None).cast(df.schema["_k"].dataType).alias("_fp"))
     else:
         first_promo = df.groupBy(*keys).agg(F.min(F.when(F.col("_promo"), F.col("_k"))).alias("_fp"))
-        df = df.join(first_promo, keys)
-        after_promo = F.coalesce(F.col("_k") > F.col("_fp"), F.lit(False))
-        eligible = ~F.col("_promo") & F.col("_auto") & after_promo
-        if rule == "promo_or_primary":
-            no_promo_before = F.col("_fp").isNull() | (F.col("_k") < F.col("_fp"))
-            eligible = eligible | (~F.col("_promo") & F.col("_prim") & no_promo_before)
-
-    df = df.withColumn("_elig", eligible)
-    first_eligible = df.groupBy(*keys).agg(F.min(F.when(F.col("_elig"), F.col("_k"))).alias("_fe"))
-    df = df.join(first_eligible, keys)
+        per_sub = df.join(first_promo, keys).groupBy(*keys).agg(
+            F.min(F.when(_eligible(rule), F.col("_k"))).alias("_fe"),
+            F.max("_fp").alias("_fp"))
+    # One join of the rows with both per-subscription minimums.
+    df = df.join(per_sub, keys)
+    eligible = _eligible(rule)
     stage = (F.when(F.col("_promo"), "promo")
-             .when(F.col("_elig") & (F.col("_k") == F.col("_fe")), "full")
+             .when(eligible & (F.col("_k") == F.col("_fe")), "full")
              .when(F.col("_auto") & F.coalesce(F.col("_k") > F.col("_fe"), F.lit(False)), "repeat")
              .otherwise("other"))
     out = df.withColumn(stage_col, stage)
