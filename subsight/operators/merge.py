@@ -85,3 +85,36 @@ def upsert_cells(target: DataFrame, cells: DataFrame, day_keys: Sequence[str] =
                .drop("_known"))
     kept = stored.join(new.select(*keys), keys, "left_anti").withColumn("action", F.lit("kept"))
     return kept.unionByName(written)
+
+
+def unknown_days(target: DataFrame, cells: DataFrame, day_keys: Sequence[str] = ("account_id", "date")) -> DataFrame:
+    """Days of ``cells`` the stored sheet has no cell for."""
+    day_keys = list(day_keys)
+    return cells.select(*day_keys).distinct().join(target.select(*day_keys).distinct(), day_keys, "left_anti")
+
+
+def upsert_known_cells(target: DataFrame, cells: DataFrame, day_keys: Sequence[str] = ("account_id", "date"),
+                       cell_key: str = "metric", value_col: str = "value") -> DataFrame:
+    """Like :func:`upsert_cells`, but refuse to write when a day is unknown.
+
+    The strict variant for sheets whose date columns are maintained by hand:
+    it runs one small job to look for unknown days and raises if there are any.
+    """
+    missing = unknown_days(target, cells, day_keys).limit(5).collect()
+    if missing:
+        raise ValueError(f"days missing from the sheet: {[tuple(r) for r in missing]}")
+    return upsert_cells(target, cells, day_keys, cell_key, value_col)
+
+
+def metric_matrix(cells: DataFrame, dates, row_keys: Sequence[str] = ("account_id", "metric"),
+                  date_col: str = "date", value_col: str = "value") -> DataFrame:
+    """The sheet view: one row per account and metric, one column per date of ``dates``.
+
+    ``dates`` is an explicit, bounded list (the dates shown on the sheet);
+    pivoting on all dates of a growing table would grow the column count with
+    the data.
+    """
+    dates = list(dates)
+    picked = cells.filter(F.col(date_col).isin(dates))
+    wide = picked.groupBy(*row_keys).pivot(date_col, dates).agg(F.max(value_col))
+    return wide.select(*row_keys, *[F.col(f"`{d}`").alias(str(d)) for d in dates])

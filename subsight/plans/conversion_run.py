@@ -8,6 +8,8 @@ as Parquet, and the run returns one row per report with its path and size.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,8 @@ from subsight.tables import read_table
 
 
 def attributed_conversion_report(spark: SparkSession, payments: DataFrame, installs: DataFrame,
-                                 notes: DataFrame, out_dir: str, domain: str = "team.example") -> DataFrame:
+                                 notes: DataFrame, out_dir: str, domain: str = "team.example",
+                                 parallel_jobs: int = 4) -> DataFrame:
     """Write all conversion reports under ``out_dir``; return (report, rows, path) per report."""
     after = write_table(C.payment_stages(payments, "after_promo"), f"{out_dir}/stages/after_promo")
     primary = write_table(C.payment_stages(payments, "promo_or_primary"), f"{out_dir}/stages/promo_or_primary")
@@ -39,13 +42,20 @@ def attributed_conversion_report(spark: SparkSession, payments: DataFrame, insta
         "residual_payments": expand_copies(residual),
         "residual_monthly_stats": C.residual_monthly_stats(residual),
     }
-    summary = None
-    for name, df in reports.items():
+    def write(item):
+        name, df = item
         path = f"{out_dir}/reports/{name}"
         stored = write_table(df, path)
-        row = stored.agg(F.count(F.lit(1)).alias("rows")).select(
+        return stored.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("report"), "rows", F.lit(path).alias("path"))
-        summary = row if summary is None else summary.unionByName(row)
+
+    # Reports are independent jobs; submitting them from several threads lets
+    # their stages share the cluster instead of running one after another.
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        rows = list(pool.map(write, reports.items()))
+    summary = rows[0]
+    for row in rows[1:]:
+        summary = summary.unionByName(row)
     return summary
 
 

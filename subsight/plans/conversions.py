@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subsight import session
 from subsight.functions import dates as D
 from subsight.functions.text import app_suffix, payment_label, user_label
 from subsight.operators.attribution import (
@@ -60,13 +61,13 @@ def payment_stages(payments: DataFrame, rule: str = "after_promo", materialize:
 
     The classifier reads the deduplicated payments more than once (for each
     per-subscription minimum and for the rows themselves). With
-    ``materialize`` they are computed once and checkpointed to the session's
-    checkpoint folder, so the dedup shuffle is not repeated per branch and the
+    ``materialize`` they are computed once and written once to the session's
+    shared folder, so the dedup shuffle is not repeated per branch and the
     lineage a lost executor would replay stops there.
     """
     ok = successful_payments(payments).select(*STAGE_COLUMNS, "payment_type", "promo")
     if materialize:
-        ok = ok.checkpoint(eager=True)
+        ok = session.materialize(ok, "successful_payments")
     return classify_payments(ok, rule).select(*STAGE_COLUMNS, "stage")
 
 
@@ -87,7 +88,9 @@ def label_report(rows: DataFrame, keys: Sequence[str], label: Column,
     Labels are made distinct by a shuffle on (group, label) first, so the
     final step per group only concatenates distinct values. The grand total is
     the sum of the per-group counts (not a global distinct count), attached
-    as a scalar subquery.
+    as a scalar subquery. The report is written to the shared folder first
+    (this runs a job), so the subquery reads the finished report instead of
+    recomputing it.
     """
     keys = list(keys)
     distinct = rows.select(*keys, label.alias("_label")).distinct()
@@ -95,6 +98,7 @@ def label_report(rows: DataFrame, keys: Sequence[str], label: Column,
         F.array_sort(F.collect_list("_label")).alias(list_col),
         F.count(F.lit(1)).alias(count_col),
     )
+    report = session.materialize(report, "label_report")
     total = report.agg(F.coalesce(F.sum(count_col), F.lit(0)).cast("long")).scalar()
     return report.withColumn("grand_total", total)
 

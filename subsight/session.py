@@ -74,3 +74,15 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet under the shared folder and return it read back.
+
+    This cuts the lineage (later steps and a lost executor restart from the
+    stored files) and computes the plan exactly once; a reliable RDD
+    checkpoint of an uncached plan would compute it twice.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

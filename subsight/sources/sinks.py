@@ -71,3 +71,22 @@ def run_report_export(spark: SparkSession, root: str) -> DataFrame:
     write_report(report, f"{base}/monthly_tracker_conversions.parquet")
     write_report(report, f"{base}/monthly_tracker_conversions.csv", fmt="csv")
     return spark.read.parquet(f"{base}/monthly_tracker_conversions.parquet")
+
+
+#: Presentation order of the reports: newest period first, then the largest
+#: revenue, with the group keys as tie-breakers.
+DISPLAY_ORDER = {
+    "weekly_conversions": [("iso_year", False), ("iso_week", False), ("package", True)],
+    "monthly_conversions": [("year", False), ("month", False), ("package", True)],
+    "tracker_revenue": [("revenue", False), ("tracker_name", True)],
+    "monthly_tracker_conversions": [("year", False), ("month", False), ("revenue", False), ("tracker", True)],
+    "monthly_tracker_repeats": [("year", False), ("month", False), ("revenue", False), ("tracker", True)],
+    "residual_monthly_stats": [("year", True), ("month", True), ("tracker", True)],
+    "weekly_repeat_details": [("iso_year", True), ("iso_week", True), ("paid_at", True), ("payment_id", True)],
+}
+
+
+def for_display(df: DataFrame, report: str) -> DataFrame:
+    """A finished report sorted for people to read (a global sort: for bounded reports)."""
+    order = [F.col(c).asc_nulls_last() if up else F.col(c).desc_nulls_last() for c, up in DISPLAY_ORDER[report]]
+    return df.orderBy(*order)
