@@ -18,6 +18,7 @@ from subsight.operators.attribution import install_map
 from subsight.operators.dedup import keep_last
 from subsight.plans.conversions import MONEY, SUCCESS, one_per_payment, with_month
 from subsight.sources.sinks import write_table
+from subsight.streaming.state import VersionedTable
 from subsight.tables import read_table
 
 LEDGER_COLUMNS = ("payment_id", "amount", "status", "paid_at", "package_id", "email", "device_id",
@@ -155,30 +156,25 @@ def resume_ledger(spark: SparkSession, payments: DataFrame, table_dir: str, file
     """Build the ledger file group by file group, resuming after a stop.
 
     Each step merges the next export files (in text order) into the ledger and
-    writes a new version ``step=<n>`` with a marker naming the last file it
-    merged; a restarted run continues from the first file not fully merged,
-    so no file is applied twice. Returns the latest version.
+    commits a new version of the table; a restarted run reads the newest
+    committed version, whose ``last_file`` is the last file fully merged, and
+    continues after it, so no file is applied twice. Returns the latest version.
     """
-    import os
-    from subsight.session import local_path
-
-    files = [r[0] for r in payments.select("export_file").distinct().orderBy("export_file").collect()]
-    root = local_path(table_dir)
-    done, current, step = None, None, 0
-    if os.path.isdir(root):
-        steps = sorted(int(n.split("=")[1]) for n in os.listdir(root)
-                       if n.startswith("step=") and os.path.exists(os.path.join(root, n, "_SUCCESS")))
-        if steps:
-            step = steps[-1]
-            current = spark.read.parquet(f"{table_dir}/step={step}")
-            done = current.agg(F.max("last_file")).first()[0]
-    todo = [f for f in files if done is None or f > done]
+    table = VersionedTable(spark, table_dir)
+    current = table.read()
+    step = table.latest_version() or 0
+    done = None if current is None else current.agg(F.max("last_file")).first()[0]
+    # File names only (one per weekly export), gathered to plan the steps.
+    pending = payments.select("export_file").distinct()
+    if done is not None:
+        pending = pending.filter(F.col("export_file") > F.lit(done))
+    todo = sorted(r[0] for r in pending.collect())
     for i in range(0, len(todo), files_per_step):
         group = todo[i:i + files_per_step]
         rows = payments.filter(F.col("export_file").isin(group))
         merged = payment_ledger(rows) if current is None else merge_ledger(current, rows)
         step += 1
-        current = write_table(merged, f"{table_dir}/step={step}")
+        current = table.write(merged, step)
     return current
 
 

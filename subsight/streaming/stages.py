@@ -1,70 +1,123 @@
 """Weekly stage counts kept current while export rows arrive as a stream.
 
 A late promo changes the stage of later payments of its subscription, so a
-micro-batch cannot just add its rows to the counts. Instead each batch
+micro-batch cannot just add its rows to the counts. Subscriptions are spread
+over ``buckets`` by a hash of ``(email, package_id)``, and each batch
 
 1. appends its raw rows to ``raw/batch_id=<n>`` (a replay overwrites them);
 2. finds the subscriptions it touches - those of its rows and of the stored
    rows sharing their payment ids (a copy can move a payment to another
    subscription);
-3. reclassifies the whole history of exactly those subscriptions from all
-   raw rows, so repeated payment ids still count once;
-4. writes the staged rows as a new version (untouched subscriptions carried
-   over) and the weekly summary computed from it.
-
-Progress is checkpointed; a restarted stream continues with the next files.
+3. reclassifies the whole history of exactly those subscriptions from the raw
+   rows, so repeated payment ids still count once;
+4. rewrites only the touched buckets of the staged table and of the
+   per-bucket weekly summary.
+
+Within one package an e-mail lives in exactly one bucket, so distinct payers
+per (week, package, stage) add up across buckets: the current counts are a
+small sum over the per-bucket summaries. A batch's work is proportional to
+the buckets it touches, not to the whole history. Progress is checkpointed;
+a replayed batch recomputes the same buckets from the same raw rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from subsight import session
-from subsight.plans.conversions import payment_stages, weekly_stage_summary
+from subsight.plans.conversions import MONEY, payment_stages, with_iso_week
 from subsight.streaming.sources import parquet_stream, run_to_end
-from subsight.streaming.state import VersionedTable
 
 SUBSCRIPTION = ["email", "package_id"]
+SUMMARY_KEYS = ["iso_year", "iso_week", "package_id", "stage"]
+
+
+def bucket_of(buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*SUBSCRIPTION), F.lit(buckets)).cast("int")
 
 
 def restage(all_raw: DataFrame, batch: DataFrame, rule: str = "after_promo") -> tuple[DataFrame, DataFrame]:
     """Touched subscriptions and their freshly classified payments."""
     ids = batch.select("payment_id").distinct()
-    touched = (all_raw.join(ids, "payment_id", "left_semi")
+    touched = (all_raw.select("payment_id", *SUBSCRIPTION).join(ids, "payment_id", "left_semi")
                .select(*SUBSCRIPTION).filter(F.col("email").isNotNull()).distinct())
     sub_ids = all_raw.join(touched, SUBSCRIPTION, "left_semi").select("payment_id").distinct()
     rows = all_raw.join(sub_ids, "payment_id", "left_semi")
-    staged = payment_stages(rows, rule).join(touched, SUBSCRIPTION, "left_semi")
+    staged = payment_stages(rows, rule, materialize=False).join(touched, SUBSCRIPTION, "left_semi")
     return touched, staged
 
 
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def _replace_buckets(df: DataFrame, path: str) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(path))
+
+
 def start_stage_counts(spark: SparkSession, source_dir: str, state_dir: str, checkpoint: str, schema,
                        glob: str | None = None, max_files_per_trigger: int | None = None,
-                       rule: str = "after_promo", available_now: bool = True):
+                       rule: str = "after_promo", buckets: int = 64, available_now: bool = True):
     """Start the stream; returns the running ``StreamingQuery``."""
     payments = parquet_stream(spark, source_dir, schema, glob, max_files_per_trigger)
-    staged_table = VersionedTable(spark, f"{state_dir}/staged")
-    summary_table = VersionedTable(spark, f"{state_dir}/summary")
-    raw_dir = f"{state_dir}/raw"
+    raw_dir, staged_dir, summary_dir = f"{state_dir}/raw", f"{state_dir}/staged", f"{state_dir}/summary"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{raw_dir}/batch_id={batch_id}")
-        all_raw = (spark.read.parquet(raw_dir).filter(F.col("batch_id") <= batch_id)
-                   .drop("batch_id"))
+        all_raw = spark.read.parquet(raw_dir).filter(F.col("batch_id") <= batch_id).drop("batch_id")
         touched, fresh = restage(all_raw, batch, rule)
-        base = staged_table.read(before=batch_id)
-        merged = fresh if base is None else base.join(touched, SUBSCRIPTION, "left_anti").unionByName(fresh)
-        stored = staged_table.write(merged, batch_id)
-        summary_table.write(weekly_stage_summary(stored), batch_id)
+        touched = touched.withColumn("bucket", bucket_of(buckets))
+        fresh = fresh.withColumn("bucket", bucket_of(buckets))
+        hit = [r[0] for r in touched.select("bucket").distinct().collect()]
+        if not hit:
+            return
+        # One marker row (all else null) per touched bucket, so a bucket whose
+        # new content is empty is still replaced rather than left stale.
+        markers = spark.createDataFrame([(int(b),) for b in hit], "bucket int")
+        current = _read(spark, staged_dir)
+        content = fresh
+        if current is not None:
+            kept = (current.filter(F.col("bucket").isin(hit) & F.col("payment_id").isNotNull())
+                    .join(touched, SUBSCRIPTION + ["bucket"], "left_anti"))
+            content = kept.unionByName(fresh)
+        content = content.unionByName(markers, allowMissingColumns=True)
+        # Written aside first: the table cannot be overwritten while it is read.
+        work = f"{state_dir}/work/batch_id={batch_id}"
+        content.write.mode("overwrite").parquet(work)
+        content = spark.read.parquet(work)
+        _replace_buckets(content, staged_dir)
+        per_bucket = _bucket_summary(content.filter(F.col("paid_at").isNotNull()))
+        _replace_buckets(per_bucket.unionByName(markers, allowMissingColumns=True), summary_dir)
 
     writer = payments.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def _bucket_summary(staged: DataFrame) -> DataFrame:
+    """Weekly stage summary computed separately per bucket."""
+    rows = with_iso_week(staged)
+    return rows.groupBy("bucket", *SUMMARY_KEYS).agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY).alias("revenue"),
+        F.count_distinct("email").alias("payers"))
+
+
 def current_stage_counts(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    return VersionedTable(spark, f"{state_dir}/summary").read()
+    """The weekly counts so far: per-bucket summaries added up."""
+    per_bucket = _read(spark, f"{state_dir}/summary")
+    if per_bucket is None:
+        return None
+    return per_bucket.filter(F.col("stage").isNotNull()).groupBy(*SUMMARY_KEYS).agg(
+        F.sum("payments").cast("long").alias("payments"),
+        F.sum("revenue").cast(MONEY).alias("revenue"),
+        F.sum("payers").cast("long").alias("payers"))
 
 
 def run_payments_stream_stage_counts(spark: SparkSession, root: str) -> DataFrame:

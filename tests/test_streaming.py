@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from subsight.plans.conversions import weekly_stage_summary, payment_stages
@@ -32,8 +34,9 @@ def groups(values, n):
     return [values[i:i + size] for i in range(0, len(values), size)]
 
 
-def test_stage_counts_across_restarts(spark, sf001):
-    payments = spark.read.parquet(f"{sf001}/payments.parquet")
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_stage_counts_across_restarts(spark, request, folder):
+    payments = spark.read.parquet(f"{request.getfixturevalue(folder)}/payments.parquet")
     files = [r[0] for r in payments.select("export_file").distinct().collect()]
     base = tempfile.mkdtemp(prefix="stages-")
     landing, state, ckpt = f"{base}/landing", f"{base}/state", f"{base}/ckpt"
