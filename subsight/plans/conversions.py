@@ -341,6 +341,7 @@ def monthly_payers_approx(staged: DataFrame, installs: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- runs over a folder of tables
 
 def _stages(spark: SparkSession, root: str, rule: str = "after_promo") -> DataFrame:
+    session.allow_skew_splits(spark)
     return payment_stages(read_table(spark, root, "payments"), rule)
 
 

@@ -76,3 +76,15 @@ def materialize(df, name: str):
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def allow_skew_splits(spark: SparkSession) -> None:
+    """Let adaptive execution split skewed join partitions even where that adds a shuffle.
+
+    The classifier's first join-back feeds an aggregation on the same keys;
+    without this setting a hot subscription's partition would not be split
+    there. The added shuffle moves partial aggregates only.
+    """
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
