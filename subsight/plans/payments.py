@@ -32,30 +32,49 @@ SUCCESS_TEXT = "Успешно"
 
 
 def payment_quality(payments: DataFrame) -> DataFrame:
-    """Per export file: rows, ids, ids repeated anywhere, and dirty values."""
-    id_rows = payments.groupBy("payment_id").agg(F.count(F.lit(1)).alias("_id_rows"))
-    rows = payments.join(id_rows, "payment_id", "left")
+    """Per export file: rows, ids, ids repeated anywhere, and dirty values.
+
+    Value counts are one partially aggregated pass per file. Id counts go
+    through one narrow row per (file, payment_id) and the per-id total, so no
+    row is expanded for several distinct counts and the full rows are never
+    joined.
+    """
     status = F.col("status")
-    return rows.groupBy("export_file").agg(
+    values = payments.groupBy("export_file").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("payment_id").alias("distinct_ids"),
-        F.count_distinct(F.when(F.col("_id_rows") > 1, F.col("payment_id"))).alias("repeated_ids"),
         *[F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(f"null_{c}")
           for c in ("paid_at", "email", "device_id", "package_id", "promo")],
         F.count(F.when(~F.coalesce(F.lower(status) == SUCCESS, F.lit(False)), F.lit(1))).alias("not_success"),
         F.count(F.when((norm(status) == SUCCESS) & (status != SUCCESS_TEXT), F.lit(1))).alias("status_variants"),
     )
+    per_file_id = payments.groupBy("export_file", "payment_id").agg(F.count(F.lit(1)).alias("_n"))
+    per_id = per_file_id.groupBy("payment_id").agg(F.sum("_n").alias("_id_rows"))
+    ids = (per_file_id.join(per_id, "payment_id")
+           .groupBy("export_file").agg(
+               F.count("payment_id").alias("distinct_ids"),
+               F.count(F.when(F.col("_id_rows") > 1, F.col("payment_id"))).alias("repeated_ids")))
+    j = values.join(ids, "export_file", "left")
+    return j.select("export_file", "rows", F.coalesce("distinct_ids", F.lit(0)).alias("distinct_ids"),
+                    F.coalesce("repeated_ids", F.lit(0)).alias("repeated_ids"),
+                    *[f"null_{c}" for c in ("paid_at", "email", "device_id", "package_id", "promo")],
+                    "not_success", "status_variants")
 
 
 def duplicate_payments(payments: DataFrame) -> DataFrame:
-    """Payment ids with several rows: how many rows and files, and whether the copies agree."""
-    others = [c for c in payments.columns if c not in ("payment_id", "export_file")]
-    rep = payments.groupBy("payment_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("export_file").alias("files"),
-        F.count_distinct(F.struct(*others)).alias("_variants"))
+    """Payment ids with several rows: how many rows and files, and whether the copies agree.
+
+    Copies agree when the smallest and the largest of their other columns (as
+    one struct, nulls equal) are the same row - two partial aggregations, per
+    (id, file) then per id, with no distinct counts.
+    """
+    others = F.struct(*[c for c in payments.columns if c not in ("payment_id", "export_file")])
+    per_file = payments.groupBy("payment_id", "export_file").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(others).alias("_lo"), F.max(others).alias("_hi"))
+    rep = per_file.groupBy("payment_id").agg(
+        F.sum("_n").cast("long").alias("rows"), F.count(F.lit(1)).alias("files"),
+        F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
     return (rep.filter(F.col("rows") > 1)
-            .select("payment_id", "rows", "files", (F.col("_variants") == 1).alias("identical")))
+            .select("payment_id", "rows", "files", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")))
 
 
 def file_week(export_file: str = "export_file"):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subsight.functions.text import NULL_TOKENS, null_tokens
-from subsight.sources.exports import EXPORT_COLUMNS, _typed
+from subsight.sources.exports import EXPORT_COLUMNS, typed_field
 
 #: Russian export headers and the column names used throughout the library.
 HEADER_NAMES = {
@@ -37,7 +37,7 @@ def read_payments_csv(spark: SparkSession, path: str) -> DataFrame:
     for norm_name, english in by_norm.items():
         source = names.get(norm_name)
         value = F.col(f"`{source}`") if source else F.lit(None).cast("string")
-        cols.append(_typed(value, types[english]).alias(english))
+        cols.append(typed_field(value, types[english]).alias(english))
     return raw.select(*cols, F.col("_metadata.file_name").alias("export_file"))
 
 

@@ -83,7 +83,8 @@ def body_lines(lines: DataFrame) -> DataFrame:
     return body.select("file_name", "line_no", "line", "plain", fields.alias("fields"))
 
 
-def _typed(field: Column, kind: str) -> Column:
+def typed_field(field: Column, kind: str) -> Column:
+    """One export text field as its column type; empty text is null."""
     value = F.nullif(field, F.lit(""))
     if kind == "string":
         return value
@@ -100,7 +101,7 @@ def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     valid = F.size("fields") == len(EXPORT_COLUMNS)
     rows = body.filter(valid).select(
         "file_name", F.col("line_no").cast("int").alias("line_no"),
-        *[_typed(F.col("fields")[i], t).alias(n) for i, (n, t) in enumerate(EXPORT_COLUMNS)])
+        *[typed_field(F.col("fields")[i], t).alias(n) for i, (n, t) in enumerate(EXPORT_COLUMNS)])
     quarantine = body.filter(~valid).select(
         "file_name", "line_no", "line", F.size("fields").alias("fields"),
         F.lit("field count").alias("reason"))
