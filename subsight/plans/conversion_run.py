@@ -1,7 +1,8 @@
 """The whole payment-conversion run: classify once, then emit every report.
 
-Payments are deduplicated and classified once per rule, and the staged rows
-are written to the run folder; every report then reads the stored stages
+Payments are deduplicated once and classified once per rule, and the
+deduplicated payments, staged rows and residual rows are written to the run
+folder; every report then reads the stored stages
 instead of recomputing the classification. Each report is written beside them
 as Parquet, and the run returns one row per report with its path and size.
 """
@@ -25,14 +26,16 @@ def attributed_conversion_report(spark: SparkSession, payments: DataFrame, insta
                                  notes: DataFrame, out_dir: str, domain: str = "team.example",
                                  parallel_jobs: int = 4) -> DataFrame:
     """Write all conversion reports under ``out_dir``; return (report, rows, path) per report."""
-    after = write_table(C.payment_stages(payments, "after_promo"), f"{out_dir}/stages/after_promo")
-    primary = write_table(C.payment_stages(payments, "promo_or_primary"), f"{out_dir}/stages/promo_or_primary")
+    one = write_table(C.one_per_payment(payments), f"{out_dir}/payments")
+    after = write_table(C.payment_stages(one, "after_promo", unique=True), f"{out_dir}/stages/after_promo")
+    primary = write_table(C.payment_stages(one, "promo_or_primary", unique=True),
+                          f"{out_dir}/stages/promo_or_primary")
     pairs = exclusion_pairs(notes, domain)
-    residual = C.residual_payments(payments, installs, pairs)
+    residual = write_table(C.residual_payments(one, installs, pairs, unique=True), f"{out_dir}/residual")
     reports = {
         "weekly_conversions": C.weekly_conversions(after),
         "monthly_conversions": C.monthly_conversions(after),
-        "tracker_revenue": C.tracker_revenue(payments, installs),
+        "tracker_revenue": C.tracker_revenue(one, installs, unique=True),
         "monthly_attributed_conversions": C.monthly_attributed_conversions(after, installs),
         "monthly_tracker_conversions": C.monthly_tracker_conversions(after, installs),
         "monthly_tracker_repeats": C.monthly_tracker_repeats(after, installs),

@@ -48,15 +48,21 @@ def one_per_payment(payments: DataFrame) -> DataFrame:
     return keep_first(payments, ["payment_id"], ["export_file"])
 
 
-def successful_payments(payments: DataFrame, keep_null_package: bool = False) -> DataFrame:
+def unique_payments(payments: DataFrame, unique: bool = False) -> DataFrame:
+    """``payments`` if already one row per id (``unique``), else :func:`one_per_payment`."""
+    return payments if unique else one_per_payment(payments)
+
+
+def successful_payments(payments: DataFrame, keep_null_package: bool = False, unique: bool = False) -> DataFrame:
     """Deduplicated payments with status ``успешно`` (any case) and an e-mail."""
     ok = (F.lower("status") == SUCCESS) & F.col("email").isNotNull()
     if not keep_null_package:
         ok = ok & F.col("package_id").isNotNull()
-    return one_per_payment(payments).filter(ok)
+    return unique_payments(payments, unique).filter(ok)
 
 
-def payment_stages(payments: DataFrame, rule: str = "after_promo", materialize: bool = True) -> DataFrame:
+def payment_stages(payments: DataFrame, rule: str = "after_promo", materialize: bool = True,
+                   unique: bool = False) -> DataFrame:
     """Every successful payment with its lifecycle ``stage`` under ``rule``.
 
     The classifier reads the deduplicated payments more than once (for each
@@ -65,7 +71,7 @@ def payment_stages(payments: DataFrame, rule: str = "after_promo", materialize:
     shared folder, so the dedup shuffle is not repeated per branch and the
     lineage a lost executor would replay stops there.
     """
-    ok = successful_payments(payments).select(*STAGE_COLUMNS, "payment_type", "promo")
+    ok = successful_payments(payments, unique=unique).select(*STAGE_COLUMNS, "payment_type", "promo")
     if materialize:
         ok = session.materialize(ok, "successful_payments")
     return classify_payments(ok, rule).select(*STAGE_COLUMNS, "stage")
@@ -139,16 +145,16 @@ def monthly_conversions(staged: DataFrame) -> DataFrame:
     return rep.select("year", "month", "package", "users", "n_users", "grand_total")
 
 
-def payment_trackers(payments: DataFrame, installs: DataFrame) -> DataFrame:
+def payment_trackers(payments: DataFrame, installs: DataFrame, unique: bool = False) -> DataFrame:
     """Every payment (no status filter) whose device has an install, with the first install's tracker."""
-    one = one_per_payment(payments).select("payment_id", "amount", "package", "device_id")
+    one = unique_payments(payments, unique).select("payment_id", "amount", "package", "device_id")
     return attribute_first(one, installs, tracker_col="tracker_name", fill=None, how="inner") \
         .select("payment_id", "amount", "package", "device_id", "tracker_name")
 
 
-def tracker_revenue(payments: DataFrame, installs: DataFrame) -> DataFrame:
+def tracker_revenue(payments: DataFrame, installs: DataFrame, unique: bool = False) -> DataFrame:
     """Revenue and payment count per tracker over matched payments; null trackers drop out."""
-    rows = payment_trackers(payments, installs).filter(F.col("tracker_name").isNotNull())
+    rows = payment_trackers(payments, installs, unique).filter(F.col("tracker_name").isNotNull())
     return stats_report(rows, ["tracker_name"], revenue=F.col("amount"), count=F.lit(1))
 
 
@@ -229,13 +235,13 @@ def weekly_repeat_details(staged: DataFrame, installs: DataFrame) -> DataFrame:
                       "iso_year", "iso_week", "week_rows")
 
 
-def residual_payments(payments: DataFrame, installs: DataFrame, pairs: DataFrame) -> DataFrame:
+def residual_payments(payments: DataFrame, installs: DataFrame, pairs: DataFrame, unique: bool = False) -> DataFrame:
     """Payments not on the test-account list, one row per matching install row.
 
     No status filter and no classification. The tracker is the install's, else
     the app name after its vertical bar, else null.
     """
-    one = one_per_payment(payments).select("payment_id", "email", "device_id", "paid_at", "amount", "app")
+    one = unique_payments(payments, unique).select("payment_id", "email", "device_id", "paid_at", "amount", "app")
     kept = one.join(pairs.select("email", "device_id"), ["email", "device_id"], "left_anti")
     rows = attribute_all(kept, installs, tracker_col="_install_tracker", fill=None)
     rows = rows.withColumn("tracker", F.coalesce(F.col("_install_tracker"), app_suffix("app")))
