@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the payment-conversion reports.
+"""The payment-conversion reports stated in SQL (DuckDB), used by the tests to check the Spark jobs.
 
 Each constant is a complete query over views named after the input tables.
 The lifecycle stage is stated here in its sequential form - running counts

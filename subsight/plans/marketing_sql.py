@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the analytics-response, KPI, campaign and store queries.
+"""The analytics-response, KPI, campaign and store queries stated in SQL (DuckDB), used by the tests.
 
 Each constant is a complete query over views named after the input tables.
 Defaults match the jobs: needle ``lumo``, push campaign ``Lumo Android push``,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the payment-hygiene and ledger reports."""
+"""The payment-hygiene and ledger reports stated in SQL (DuckDB), used by the tests."""
 
 from subsight.plans.conversions_sql import _ONE
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the export-file reader and control totals."""
+"""The export-file reader and control totals stated in SQL (DuckDB), used by the tests."""
 
 _BODY = r"""
 lines AS (SELECT DISTINCT file_name, line_no, line FROM export_lines),

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as DuckDB running it.
+"""Every query with an SQL statement returns the same rows as DuckDB running that statement.
 
 The SQL states each report independently (the lifecycle stage, for example,
 as running counts over an ordered window), and the comparison runs on the
@@ -44,7 +44,7 @@ PARAMS = [(m, q, n) for m, q, names in CASES for n in names]
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 @pytest.mark.parametrize("module,sql_module,name", PARAMS, ids=[n for _, _, n in PARAMS])
-def test_matches_reference_sql(spark, request, folder, module, sql_module, name):
+def test_matches_sql_statement(spark, request, folder, module, sql_module, name):
     root = request.getfixturevalue(folder)
     df = getattr(module, f"run_{name}")(spark, root)
     sql = getattr(sql_module, f"{name.upper()}_SQL")
