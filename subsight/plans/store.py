@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subsight import session
 from subsight.functions.dates import week_start
 from subsight.functions.numbers import comma_decimal_2, sheet_number
+from subsight.operators.merge import upsert_cells
 from subsight.plans.marketing import daily_kpi
+from subsight.sources.sinks import write_table
 from subsight.sources.store import store_performance
 from subsight.tables import read_table
 
@@ -40,6 +43,17 @@ def store_conversion_sync(daily: DataFrame, cells: DataFrame, metric: str = "sto
                     new_value.alias("new_value"), action.alias("action"))
 
 
+def apply_store_sync(cells: DataFrame, sync: DataFrame, metric: str = "store_conversion") -> DataFrame:
+    """The sheet after the sync: ``updated`` days get their new value, nothing else changes.
+
+    Update-only: days the sheet lacks are never added (they stay in the
+    ``missing_date`` report).
+    """
+    updates = (sync.filter(F.col("action") == "updated")
+               .select("account_id", "date", F.lit(metric).alias("metric"), F.col("new_value").alias("value")))
+    return upsert_cells(cells, updates).drop("action")
+
+
 def store_conversion_weekly(daily: DataFrame) -> DataFrame:
     """Weekly visitors, installs, days and pooled conversion (halves away from zero)."""
     rows = daily.withColumn("week_start", week_start("date"))
@@ -68,8 +82,13 @@ def organic_share_daily(kpi: DataFrame, daily: DataFrame) -> DataFrame:
 
 
 def run_store_conversion_sync(spark: SparkSession, root: str) -> DataFrame:
-    return store_conversion_sync(store_performance(read_table(spark, root, "store_pages")),
-                                 read_table(spark, root, "metric_cells"))
+    """Sync, write the updated sheet to a new location, and return the per-day report."""
+    cells = read_table(spark, root, "metric_cells")
+    out = session.run_dir(spark, "store_conversion_sync")
+    report = write_table(store_conversion_sync(store_performance(read_table(spark, root, "store_pages")), cells),
+                         f"{out}/report")
+    write_table(apply_store_sync(cells, report), f"{out}/metric_cells")
+    return report
 
 
 def run_store_conversion_weekly(spark: SparkSession, root: str) -> DataFrame:

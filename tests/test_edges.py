@@ -84,3 +84,17 @@ def test_plans_stay_in_the_jvm(spark, sf001, job):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     assert "Window" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_store_sync_writes_only_updates(spark):
+    from subsight.plans.store import apply_store_sync
+    cells = spark.createDataFrame(
+        [(1, D, "store_conversion", "11,12"), (1, D, "row_07", "3"), (1, D + dt.timedelta(1), "store_conversion", "")],
+        "account_id long, date date, metric string, value string")
+    daily = spark.createDataFrame([(1, D, Decimal("11.50")), (1, D + dt.timedelta(1), Decimal("2.00")),
+                                   (1, D + dt.timedelta(5), Decimal("3.00"))],
+                                  "account_id long, date date, conversion decimal(9,2)")
+    sheet = apply_store_sync(cells, store_conversion_sync(daily, cells))
+    got = {(r["date"], r["metric"]): r["value"] for r in sheet.collect()}
+    assert got == {(D, "store_conversion"): "11,50", (D, "row_07"): "3",
+                   (D + dt.timedelta(1), "store_conversion"): "2,00"}
