@@ -26,6 +26,7 @@ from subsight.operators.merge import merge_changes, upsert, upsert_cells
 from subsight import session
 from subsight.sources.analytics import latest_responses, report_rows, report_totals
 from subsight.sources.sinks import write_table
+from subsight.streaming.state import VersionedTable
 from subsight.tables import read_table
 
 #: Publisher names (stripped, lower-cased) that count as organic installs.
@@ -325,7 +326,44 @@ def kpi_backfill(responses: DataFrame, stored: DataFrame, start, end) -> DataFra
     return upsert(stored, kpi, ["account_id", "date"], KPI_MEASURES, stamp_col="updated_at", run_at=_run_stamp())
 
 
+def resume_kpi_backfill(responses: DataFrame, stored: DataFrame, start, end, table_dir: str,
+                        days_per_step: int = 31, run_at=None, max_steps: int | None = None) -> DataFrame:
+    """The backfill in steps of ``days_per_step`` days, resumable after a stop.
+
+    Each step upserts its days into the previous version and commits a new
+    version of the table; a restarted run continues with the first step not
+    committed, so no day is written twice. ``action`` stays relative to the
+    stored table the backfill started from. ``max_steps`` bounds the work of
+    one run; the next run picks up where it stopped.
+    """
+    start, end = as_of_date(start), as_of_date(end)
+    spark = responses.sparkSession
+    table = VersionedTable(spark, table_dir)
+    stamp = run_at if run_at is not None else _run_stamp()
+    done = table.latest_version()
+    current = table.read() if done is not None else stored.withColumn("action", F.lit("kept"))
+    steps = (end - start).days // days_per_step + 1
+    keys = ["account_id", "date"]
+    todo = range(0 if done is None else done + 1, steps)
+    if max_steps is not None:
+        todo = todo[:max_steps]
+    for step in todo:
+        lo = start + dt.timedelta(days=step * days_per_step)
+        hi = min(end, lo + dt.timedelta(days=days_per_step - 1))
+        merged = kpi_backfill(responses, current.drop("action"), lo, hi)
+        if stamp is not None:
+            merged = merged.withColumn("updated_at", F.when(F.col("action") == "kept", F.col("updated_at"))
+                                       .otherwise(stamp))
+        before = current.select(*keys, F.col("action").alias("_before"))
+        merged = (merged.join(before, keys, "left")
+                  .withColumn("action", F.when(F.col("action") == "kept", F.coalesce("_before", F.lit("kept")))
+                              .otherwise(F.col("action")))
+                  .drop("_before"))
+        current = table.write(merged, step)
+    return current
+
+
 def run_kpi_backfill(spark: SparkSession, root: str, start="2024-07-01", end="2025-06-29") -> DataFrame:
-    merged = kpi_backfill(_responses(spark, root), read_table(spark, root, "kpi_days"), start, end)
-    stored = write_table(merged, f"{session.run_dir(spark, 'kpi_backfill')}/kpi_days")
-    return stored.select("account_id", "date", *KPI_MEASURES, "action")
+    merged = resume_kpi_backfill(_responses(spark, root), read_table(spark, root, "kpi_days"), start, end,
+                                 f"{session.run_dir(spark, 'kpi_backfill')}/kpi_days", days_per_step=92)
+    return merged.select("account_id", "date", *KPI_MEASURES, "action")

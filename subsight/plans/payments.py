@@ -17,7 +17,6 @@ from subsight.functions.text import norm
 from subsight.operators.attribution import install_map
 from subsight.operators.dedup import keep_last
 from subsight.plans.conversions import MONEY, SUCCESS, one_per_payment, with_month
-from subsight.sources.sinks import write_table
 from subsight.streaming.state import VersionedTable
 from subsight.tables import read_table
 
@@ -226,8 +225,8 @@ def run_package_name_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_payment_ledger(spark: SparkSession, root: str) -> DataFrame:
-    ledger = payment_ledger(read_table(spark, root, "payments"))
-    return write_table(ledger, f"{session.run_dir(spark, 'payment_ledger')}/ledger")
+    return resume_ledger(spark, read_table(spark, root, "payments"),
+                         f"{session.run_dir(spark, 'payment_ledger')}/ledger", files_per_step=32)
 
 
 def run_install_attribution_map(spark: SparkSession, root: str) -> DataFrame:

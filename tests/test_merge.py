@@ -51,3 +51,20 @@ def test_upsert_cells_reports_unknown_days(spark):
     got = {(r["date"], r["metric"]): (r["value"], r["action"]) for r in upsert_cells(target, cells).collect()}
     assert got == {(D1, "a"): ("5", "written"), (D1, "b"): ("x", "kept"), (D2, "a"): ("", "kept"),
                    (D3, "a"): ("7", "appended")}
+
+
+def test_backfill_resumes_without_rewriting_days(spark, sf001):
+    import tempfile
+    from subsight.plans.marketing import KPI_MEASURES, kpi_backfill, resume_kpi_backfill
+    responses = spark.read.parquet(f"{sf001}/api_responses.parquet")
+    stored = spark.read.parquet(f"{sf001}/kpi_days.parquet")
+    stamp = F.lit(dt.datetime(2025, 7, 1)).cast("timestamp_ntz")
+    table = tempfile.mkdtemp(prefix="backfill-") + "/kpi"
+    first = resume_kpi_backfill(responses, stored, "2024-07-01", "2025-06-29", table, 61, stamp, max_steps=2)
+    assert first.filter("date > '2024-10-30' AND action <> 'kept'").count() == 0
+    resumed = resume_kpi_backfill(responses, stored, "2024-07-01", "2025-06-29", table, 61, stamp)
+    again = resume_kpi_backfill(responses, stored, "2024-07-01", "2025-06-29", table, 61, stamp)
+    cols = ["account_id", "date", *KPI_MEASURES, "action"]
+    want = sorted(tuple(r) for r in kpi_backfill(responses, stored, "2024-07-01", "2025-06-29").select(*cols).collect())
+    assert sorted(tuple(r) for r in resumed.select(*cols).collect()) == want
+    assert sorted(tuple(r) for r in again.select(*cols).collect()) == want
