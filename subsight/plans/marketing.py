@@ -91,22 +91,54 @@ def site_totals(responses: DataFrame) -> DataFrame:
     )
 
 
+DAILY_REPORTS = ("acquisition", "traffic", "traffic_totals")
+
+
 def daily_kpi(responses: DataFrame) -> DataFrame:
     """One seven-measure KPI row per account and day; a source without the day gives 0.
 
-    The three inputs are stacked and aggregated once on (account, day) instead
-    of being chained through outer joins.
+    One pass: the usable response of every daily request (acquisition,
+    traffic, traffic totals) is found once, its data rows are exploded (an
+    empty response still yields its day), and a single aggregation per
+    (account, day) takes the organic and total sums of both splits and the
+    totals. The measures are the same as :func:`install_split`,
+    :func:`visitor_split` and :func:`site_totals`.
     """
-    parts = [install_split(responses), visitor_split(responses), site_totals(responses)]
-    stacked = None
-    for p in parts:
-        p = p.select("account_id", "date", *[
-            F.col(m) if m in p.columns else F.lit(None).cast("decimal(9,2)" if m in KPI_RATES else "long").alias(m)
-            for m in KPI_MEASURES])
-        stacked = p if stacked is None else stacked.unionByName(p)
-    aggs = [F.coalesce(F.sum(m), F.lit(0)).cast("long").alias(m) for m in KPI_COUNTS]
-    aggs += [F.coalesce(F.max(m), F.lit(0)).cast("decimal(9,2)").alias(m) for m in KPI_RATES]
-    return stacked.groupBy("account_id", "date").agg(*aggs)
+    daily = responses.filter(F.col("report").isin(*DAILY_REPORTS))
+    latest = latest_responses(daily)
+    rows = latest.select("report", "account_id", F.col("date_from").alias("date"), "body.totals",
+                         F.explode_outer("body.data").alias("e"))
+    report = F.col("report")
+    value = F.get(F.col("e.metrics"), 0).cast(EXACT)
+    publisher = F.get(F.col("e.dimensions.name"), 0)
+    source = F.lower(F.get(F.col("e.dimensions.id"), 0))
+    acq, trf = report == "acquisition", report == "traffic"
+    app_org = acq & (publisher.isNull() | norm(publisher).isin(*ORGANIC_PUBLISHERS))
+    ym_org = trf & F.coalesce(source.isin(*ORGANIC_SOURCES), F.lit(False))
+    totals = report == "traffic_totals"
+
+    def total(i):
+        return F.max(F.when(totals, F.coalesce(F.get(F.col("totals"), i), F.lit(0.0))))
+
+    sums = rows.groupBy("account_id", "date").agg(
+        F.sum(F.when(app_org, value)).alias("_app_org"), F.sum(F.when(acq, value)).alias("_app_all"),
+        F.sum(F.when(ym_org, value)).alias("_ym_org"), F.sum(F.when(trf, value)).alias("_ym_all"),
+        total(1).alias("_new"), total(2).alias("_vod"), total(3).alias("_simple"))
+
+    def rounded(c, scale=0):
+        return F.bround(F.coalesce(c, F.lit(0)).cast(EXACT), scale)
+
+    z = F.lit(0)
+    return sums.select(
+        "account_id", "date",
+        rounded(F.col("_app_org")).cast("long").alias("app_organic"),
+        rounded(F.coalesce(F.col("_app_all"), z) - F.coalesce(F.col("_app_org"), z)).cast("long").alias("app_non_organic"),
+        rounded(F.col("_ym_org")).cast("long").alias("ym_organic"),
+        rounded(F.coalesce(F.col("_ym_all"), z) - F.coalesce(F.col("_ym_org"), z)).cast("long").alias("ym_non_organic"),
+        rounded(F.col("_new")).cast("long").alias("new_users"),
+        rounded(F.col("_vod"), 2).cast("decimal(9,2)").alias("vod_conversion"),
+        rounded(F.col("_simple"), 2).cast("decimal(9,2)").alias("simple_conversion"),
+    )
 
 
 def kpi_ratios(kpi: DataFrame, cells: DataFrame, numerator: str = "row_11",
@@ -365,5 +397,5 @@ def resume_kpi_backfill(responses: DataFrame, stored: DataFrame, start, end, tab
 
 def run_kpi_backfill(spark: SparkSession, root: str, start="2024-07-01", end="2025-06-29") -> DataFrame:
     merged = resume_kpi_backfill(_responses(spark, root), read_table(spark, root, "kpi_days"), start, end,
-                                 f"{session.run_dir(spark, 'kpi_backfill')}/kpi_days", days_per_step=92)
+                                 f"{session.run_dir(spark, 'kpi_backfill')}/kpi_days", days_per_step=182)
     return merged.select("account_id", "date", *KPI_MEASURES, "action")
