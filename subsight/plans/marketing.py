@@ -24,7 +24,7 @@ from subsight.functions.text import norm
 from subsight.operators.dedup import keep_last
 from subsight.operators.merge import merge_changes, upsert, upsert_cells
 from subsight import session
-from subsight.sources.analytics import latest_responses, report_rows, report_totals
+from subsight.sources.analytics import fetch_status, latest_responses, report_rows, report_totals
 from subsight.sources.sinks import write_table
 from subsight.streaming.state import VersionedTable
 from subsight.tables import read_table
@@ -291,9 +291,15 @@ def campaign_week_job(responses: DataFrame, stored: DataFrame, as_of: dt.date,
 
 
 def run_campaign_week_job(spark: SparkSession, root: str, as_of="2025-01-08") -> DataFrame:
-    merged = campaign_week_job(_responses(spark, root), read_table(spark, root, "campaign_days"), as_of_date(as_of))
-    stored = write_table(merged, f"{session.run_dir(spark, 'campaign_week_job')}/campaign_days")
+    """Merge last week's campaign rows; write the merged table and the week's fetch report."""
+    responses = _responses(spark, root)
+    out = session.run_dir(spark, "campaign_week_job")
     start, end = previous_week(as_of_date(as_of))
+    week = responses.filter(F.col("report").isin("campaign", "push")
+                            & (F.col("date_from") <= F.lit(end)) & (F.col("date_to") >= F.lit(start)))
+    write_table(fetch_status(week), f"{out}/fetch_status")
+    merged = campaign_week_job(responses, read_table(spark, root, "campaign_days"), as_of_date(as_of))
+    stored = write_table(merged, f"{out}/campaign_days")
     return stored.filter(F.col("date").between(F.lit(start), F.lit(end)) & (F.col("action") != "kept"))
 
 
