@@ -22,6 +22,15 @@ RECOMMENDED_CONF = {
 }
 
 
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 << 20, minimum: int = 8) -> int:
+    """A shuffle partition count that gives about ``target_bytes`` per partition.
+
+    Adaptive execution coalesces partitions that turn out small, so erring
+    high is cheap; erring low makes tasks spill.
+    """
+    return max(minimum, -(-int(input_bytes) // int(target_bytes)))
+
+
 def build_session(app_name: str = "subsight", master: str | None = None,
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""
