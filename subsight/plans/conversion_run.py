@@ -33,22 +33,23 @@ def attributed_conversion_report(spark: SparkSession, payments: DataFrame, insta
     pairs = exclusion_pairs(notes, domain)
     residual = write_table(C.residual_payments(one, installs, pairs, unique=True), f"{out_dir}/residual")
     reports = {
-        "weekly_conversions": C.weekly_conversions(after),
-        "monthly_conversions": C.monthly_conversions(after),
-        "tracker_revenue": C.tracker_revenue(one, installs, unique=True),
-        "monthly_attributed_conversions": C.monthly_attributed_conversions(after, installs),
-        "monthly_tracker_conversions": C.monthly_tracker_conversions(after, installs),
-        "monthly_tracker_repeats": C.monthly_tracker_repeats(after, installs),
-        "weekly_attributed_conversions": C.weekly_attributed_conversions(after, installs),
-        "weekly_tracker_conversions": C.weekly_tracker_conversions(after, installs),
-        "weekly_tracker_repeats": C.weekly_tracker_repeats(primary, installs),
-        "residual_payments": expand_copies(residual),
-        "residual_monthly_stats": C.residual_monthly_stats(residual),
+        "weekly_conversions": lambda: C.weekly_conversions(after),
+        "monthly_conversions": lambda: C.monthly_conversions(after),
+        "tracker_revenue": lambda: C.tracker_revenue(one, installs, unique=True),
+        "monthly_attributed_conversions": lambda: C.monthly_attributed_conversions(after, installs),
+        "monthly_tracker_conversions": lambda: C.monthly_tracker_conversions(after, installs),
+        "monthly_tracker_repeats": lambda: C.monthly_tracker_repeats(after, installs),
+        "weekly_attributed_conversions": lambda: C.weekly_attributed_conversions(after, installs),
+        "weekly_tracker_conversions": lambda: C.weekly_tracker_conversions(after, installs),
+        "weekly_tracker_repeats": lambda: C.weekly_tracker_repeats(primary, installs),
+        "residual_payments": lambda: expand_copies(residual),
+        "residual_monthly_stats": lambda: C.residual_monthly_stats(residual),
     }
+
     def write(item):
-        name, df = item
+        name, build = item
         path = f"{out_dir}/reports/{name}"
-        stored = write_table(df, path)
+        stored = write_table(build(), path)
         return stored.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("report"), "rows", F.lit(path).alias("path"))
 
