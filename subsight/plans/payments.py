@@ -226,7 +226,7 @@ def run_package_name_history(spark: SparkSession, root: str) -> DataFrame:
 
 def run_payment_ledger(spark: SparkSession, root: str) -> DataFrame:
     return resume_ledger(spark, read_table(spark, root, "payments"),
-                         f"{session.run_dir(spark, 'payment_ledger')}/ledger", files_per_step=32)
+                         f"{session.run_dir(spark, 'payment_ledger')}/ledger", files_per_step=52)
 
 
 def run_install_attribution_map(spark: SparkSession, root: str) -> DataFrame:
