@@ -78,3 +78,37 @@ def test_scans_read_only_needed_columns(spark, sf001):
     payments = spark.read.parquet(f"{sf001}/payments.parquet")
     plan = refund_summary(payments)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema" in plan
+
+
+def test_response_json_round_trip(spark, sf001):
+    """Responses landed as JSON lines read back with the explicit schema give the same report rows."""
+    from subsight.sources.analytics import read_response_json, report_rows
+    responses = spark.read.parquet(f"{sf001}/api_responses.parquet")
+    folder = tempfile.mkdtemp(prefix="responses-") + "/json"
+    responses.write.json(folder)
+    landed = read_response_json(spark, folder)
+    assert landed.schema == responses.schema
+    assert spark_rows(report_rows(landed)) == spark_rows(report_rows(responses))
+
+
+def test_store_csv_reader(spark, sf001):
+    """Store-listing exports landed as quoted CSV files parse like the landed table."""
+    import csv
+    from subsight.sources.store import read_store_csv, store_performance
+    pages = spark.read.parquet(f"{sf001}/store_pages.parquet").filter("account_id = 1000")
+    cols = ["date_text", "visitors_text", "installs_text", "conversion_text", "peer_median_text",
+            "peer_p25_text", "peer_p75_text", "notes"]
+    folder = tempfile.mkdtemp(prefix="store-")
+    # Headers in the export's language; the reader matches columns by position.
+    header = ["Дата", "Посетители", "Установки", "Конверсия", "Медиана", "25-й процентиль", "75-й процентиль",
+              "Примечания"]
+    by_file = {}
+    for r in pages.collect():
+        by_file.setdefault(r["file_name"], []).append([r[c] if r[c] is not None else "" for c in cols])
+    for name, rows in by_file.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+            w = csv.writer(f, quoting=csv.QUOTE_ALL)
+            w.writerow(header)
+            w.writerows(rows)
+    landed = read_store_csv(spark, folder, 1000)
+    assert spark_rows(store_performance(landed)) == spark_rows(store_performance(pages))
