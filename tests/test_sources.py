@@ -112,3 +112,34 @@ def test_store_csv_reader(spark, sf001):
             w.writerows(rows)
     landed = read_store_csv(spark, folder, 1000)
     assert spark_rows(store_performance(landed)) == spark_rows(store_performance(pages))
+
+
+def test_report_export_round_trip(spark, sf001):
+    from subsight.plans.conversions import run_monthly_tracker_conversions
+    from subsight.sources.sinks import run_report_export
+    assert spark_rows(run_report_export(spark, sf001)) == spark_rows(run_monthly_tracker_conversions(spark, sf001))
+
+
+def test_whole_conversion_run_writes_every_report(spark, odd):
+    """Each report the run writes equals the same report computed on its own."""
+    from subsight.plans import conversions as C
+    from subsight.plans.conversion_run import run_attributed_conversion_report
+    summary = {r["report"]: (r["rows"], r["path"]) for r in run_attributed_conversion_report(spark, odd).collect()}
+    standalone = {
+        "weekly_conversions": C.run_weekly_conversions, "monthly_conversions": C.run_monthly_conversions,
+        "tracker_revenue": C.run_tracker_revenue,
+        "monthly_attributed_conversions": C.run_monthly_attributed_conversions,
+        "monthly_tracker_conversions": C.run_monthly_tracker_conversions,
+        "monthly_tracker_repeats": C.run_monthly_tracker_repeats,
+        "weekly_attributed_conversions": C.run_weekly_attributed_conversions,
+        "weekly_tracker_conversions": C.run_weekly_tracker_conversions,
+        "weekly_tracker_repeats": C.run_weekly_tracker_repeats,
+        "residual_payments": C.run_residual_payments, "residual_monthly_stats": C.run_residual_monthly_stats,
+    }
+    assert set(summary) == set(standalone)
+    for name, run in standalone.items():
+        rows, path = summary[name]
+        want = run(spark, odd)
+        written = spark.read.parquet(path)
+        assert rows == want.count(), name
+        assert spark_rows(written, want.columns) == spark_rows(want), name
