@@ -21,6 +21,7 @@ D = dt.date(2025, 1, 10)
 
 
 def test_store_sync_tolerance(spark):
+    # Made-up store conversions and sheet cells for the test.
     daily = spark.createDataFrame(
         [(1, D, Decimal("11.13")), (1, D + dt.timedelta(1), Decimal("11.14")), (1, D + dt.timedelta(2), Decimal("5.00")),
          (1, D + dt.timedelta(3), Decimal("7.00")), (2, D, Decimal("1.00"))],

@@ -19,6 +19,7 @@ def actions(df):
 
 
 def test_merge_changes_and_rerun(spark):
+    # Made-up campaign rows for the test.
     target = spark.createDataFrame([(1, D1, "a", 10, 1, 0), (1, D1, "a", 10, 1, 0), (1, D2, "a", 5, 1, 1),
                                     (1, D3, "old", 1, 1, 1)], DDL)
     source = spark.createDataFrame([(1, D1, "a", 10, 1, 0), (1, D2, "a", 6, 1, 1), (1, D2, "b", 3, 0, 0)], DDL)

@@ -22,6 +22,7 @@ SKEW_CONF = {
 
 
 def history(spark, n_hot=30000, n_cold=3000, per=20):
+    """A made-up payment history: one subscription holds a third of all rows."""
     i = F.col("id")
     hot = i < n_hot
     return spark.range(n_hot + n_cold * per).select(
