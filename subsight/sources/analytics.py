@@ -86,16 +86,23 @@ def report_totals(responses: DataFrame, report: str = "traffic_totals", names=TO
 
 
 def fetch_status(responses: DataFrame) -> DataFrame:
-    """Per request: fetches, failures, successes, whether usable and whether revised."""
+    """Per request: fetches, failures, successes, whether usable and whether revised.
+
+    Two successful bodies differ exactly when the smallest and the largest
+    successful body differ, so one plain aggregation decides it without a
+    distinct count over the nested bodies.
+    """
     ok = is_success()
-    return responses.groupBy(*REQUEST).agg(
+    body = F.when(ok, F.col("body"))
+    rep = responses.groupBy(*REQUEST).agg(
         F.count(F.lit(1)).alias("responses"),
         F.count(F.when(~ok, F.lit(1))).alias("failures"),
         F.count(F.when(ok, F.lit(1))).alias("successes"),
-        (F.count(F.when(ok, F.lit(1))) > 0).alias("usable"),
-        (F.count_distinct(F.when(ok, F.col("body"))) > 1).alias("revised"),
+        F.min(body).alias("_lo"), F.max(body).alias("_hi"),
         F.max(F.when(ok, F.col("fetched_at"))).alias("latest_fetch"),
     )
+    return rep.select(*REQUEST, "responses", "failures", "successes", (F.col("successes") > 0).alias("usable"),
+                      F.coalesce(F.col("_lo") != F.col("_hi"), F.lit(False)).alias("revised"), "latest_fetch")
 
 
 def run_analytics_report_rows(spark: SparkSession, root: str) -> DataFrame:
