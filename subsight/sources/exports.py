@@ -17,6 +17,7 @@ number); other lines go to the quarantine with their file and line number.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,17 +50,27 @@ TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
 def read_export_text(spark: SparkSession, path: str) -> DataFrame:
-    """Export files as ``(file_name, line_no, line)`` rows.
-
-    Each file is read whole (``wholetext``) so line numbers are exact; export
-    files are weekly and small, and many files still read in parallel.
+    """Export files as ``(file_name, line_no, line)`` rows, read line by line in splits.
+
+    Files are split like any text input. Each line keeps the start of its
+    file block and an id that increases within its task; the lines of one
+    block are consecutive in one task, so counting lines per block gives,
+    after a running sum over the (few) blocks of each file, the number of
+    lines before every block. ``line_no`` is that offset plus the line's
+    position in its block. No file is gathered into one row or one task.
     """
     # File names come URL-encoded from the path; a literal '+' is kept as such.
     name = F.url_decode(F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B"))
-    files = spark.read.text(path, wholetext=True).select(
-        name.alias("file_name"), F.split(F.col("value"), "\r?\n").alias("lines"))
-    return files.select("file_name", F.posexplode("lines").alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    lines = spark.read.text(path).select(
+        name.alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("seq"), F.col("value").alias("line"))
+    blocks = lines.groupBy("file_name", "block").agg(F.min("seq").alias("first_seq"),
+                                                     F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    numbered = lines.join(offsets, ["file_name", "block"])
+    line_no = (F.col("offset") + F.col("seq") - F.col("first_seq") + 1).cast("int")
+    return numbered.select("file_name", line_no.alias("line_no"), "line")
 
 
 def file_layouts(lines: DataFrame) -> DataFrame:

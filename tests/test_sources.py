@@ -25,8 +25,16 @@ def test_export_text_round_trip(spark, sf001):
     for name, body in by_file.items():
         with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
             f.write("\n".join(body))
-    read = read_export_text(spark, folder)
-    assert spark_rows(read) == spark_rows(lines.select("file_name", "line_no", "line"))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    try:
+        read = read_export_text(spark, folder)
+        assert read.rdd.getNumPartitions() > len(by_file)
+        got = spark_rows(read.filter("line <> ''"))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    # Blank lines at the very end of a file are not lines of the text reader.
+    assert got == spark_rows(lines.filter("line <> ''").select("file_name", "line_no", "line"))
     rows_text, q_text = parse_export_lines(read)
     rows_table, q_table = parse_export_lines(lines)
     assert spark_rows(rows_text) == spark_rows(rows_table)
