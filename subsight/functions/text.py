@@ -72,3 +72,8 @@ def pair_pattern(domain: str) -> str:
     em dash, white space, then a run of lower-case hex digits.
     """
     return r"(?U)(\S+@" + re.escape(domain) + r")\s+—\s+([0-9a-f]+)"
+
+
+def landed_file_name() -> Column:
+    """Name of the file a row was read from (decoded; a literal '+' is kept)."""
+    return F.url_decode(F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B"))

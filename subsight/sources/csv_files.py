@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subsight.functions.text import NULL_TOKENS, null_tokens
+from subsight.functions.text import NULL_TOKENS, landed_file_name, null_tokens
 from subsight.sources.exports import EXPORT_COLUMNS, typed_field
 
 #: Russian export headers and the column names used throughout the library.
@@ -38,7 +38,7 @@ def read_payments_csv(spark: SparkSession, path: str) -> DataFrame:
         source = names.get(norm_name)
         value = F.col(f"`{source}`") if source else F.lit(None).cast("string")
         cols.append(typed_field(value, types[english]).alias(english))
-    return raw.select(*cols, F.col("_metadata.file_name").alias("export_file"))
+    return raw.select(*cols, landed_file_name().alias("export_file"))
 
 
 def read_installs_csv(spark: SparkSession, path: str, null_texts=NULL_TOKENS) -> DataFrame:
@@ -50,7 +50,7 @@ def read_installs_csv(spark: SparkSession, path: str, null_texts=NULL_TOKENS) ->
     rows in one place to number them.
     """
     raw = spark.read.option("header", True).csv(path)
-    order = F.struct(F.col("_metadata.file_name").alias("file"),
+    order = F.struct(landed_file_name().alias("file"),
                      F.col("_metadata.file_block_start").alias("block"),
                      F.monotonically_increasing_id().alias("id"))
     return raw.select(order.alias("row_no"), null_tokens("tracker_name", null_texts).alias("tracker_name"),

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from subsight import session
+from subsight.functions.text import landed_file_name
 from subsight.sources.sinks import write_table
 from subsight.tables import read_table
 
@@ -59,10 +60,8 @@ def read_export_text(spark: SparkSession, path: str) -> DataFrame:
     lines before every block. ``line_no`` is that offset plus the line's
     position in its block. No file is gathered into one row or one task.
     """
-    # File names come URL-encoded from the path; a literal '+' is kept as such.
-    name = F.url_decode(F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B"))
     lines = spark.read.text(path).select(
-        name.alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+        landed_file_name().alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("seq"), F.col("value").alias("line"))
     blocks = lines.groupBy("file_name", "block").agg(F.min("seq").alias("first_seq"),
                                                      F.count(F.lit(1)).alias("n"))

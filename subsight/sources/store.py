@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from subsight.functions.dates import russian_date
 from subsight.functions.numbers import percent, spaced_integer
+from subsight.functions.text import landed_file_name
 from subsight.operators.dedup import keep_first
 from subsight.tables import read_table
 
@@ -51,7 +52,7 @@ def read_store_csv(spark: SparkSession, path: str, account_id: int) -> DataFrame
     cols = [F.col(f"`{c}`").alias(n) for c, n in zip(raw.columns, names)]
     notes = F.col(f"`{raw.columns[7]}`") if len(raw.columns) > 7 else F.lit(None).cast("string")
     return raw.select(F.lit(account_id).cast("long").alias("account_id"),
-                      F.input_file_name().alias("file_name"), *cols, notes.alias("notes"))
+                      landed_file_name().alias("file_name"), *cols, notes.alias("notes"))
 
 
 def run_store_performance_daily(spark: SparkSession, root: str) -> DataFrame:
