@@ -99,3 +99,30 @@ def test_store_sync_writes_only_updates(spark):
     got = {(r["date"], r["metric"]): r["value"] for r in sheet.collect()}
     assert got == {(D, "store_conversion"): "11,50", (D, "row_07"): "3",
                    (D + dt.timedelta(1), "store_conversion"): "2,00"}
+
+
+def test_kpi_rounding_is_half_even_on_exact_sums(spark):
+    from subsight.plans.marketing import daily_kpi, install_split, site_totals
+    from subsight.sources.analytics import RESPONSE_SCHEMA
+    # Made-up responses for one day: organic devices 18.6 + 433.9 = 452.5, paid 2.5.
+    fetched = dt.datetime(2025, 1, 11, 7)
+
+    def row(rid, report, body):
+        return (rid, report, 1, 11, D, D, fetched, 200, body)
+
+    def item(name, value, source=None):
+        return {"dimensions": [{"id": source, "name": name}], "metrics": [value]}
+
+    rows = [
+        row(1, "acquisition", {"data": [item("Organic", 18.6), item(" (organic) ", 433.9), item("Ads", 2.5)],
+                               "totals": None}),
+        row(2, "traffic_totals", {"data": [], "totals": [10.0, 3.5, 3.615, 2.625]}),
+    ]
+    responses = spark.createDataFrame(rows, RESPONSE_SCHEMA)
+    split = install_split(responses).first()
+    assert (split["app_organic"], split["app_non_organic"]) == (452, 2)
+    totals = site_totals(responses).first()
+    assert (totals["new_users"], totals["vod_conversion"], totals["simple_conversion"]) == \
+        (4, Decimal("3.62"), Decimal("2.62"))
+    kpi = daily_kpi(responses).first()
+    assert (kpi["app_organic"], kpi["app_non_organic"], kpi["ym_organic"], kpi["new_users"]) == (452, 2, 0, 4)
