@@ -58,3 +58,13 @@ def test_display_order(spark):
     df = spark.createDataFrame([("x", Decimal("1.00"), 1), ("y", Decimal("5.00"), 2), ("z", Decimal("5.00"), 3)],
                                "tracker_name string, revenue decimal(28,2), payments long")
     assert [r[0] for r in for_display(df, "tracker_revenue").collect()] == ["y", "z", "x"]
+
+
+def test_exclusion_notes_from_text_files(spark, sf01):
+    from subsight.sources.notes import exclusion_pairs, read_exclusion_text
+    from tests.compare import spark_rows
+    notes = spark.read.parquet(f"{sf01}/exclusion_notes.parquet")
+    folder = tempfile.mkdtemp(prefix="notes-")
+    with open(os.path.join(folder, "notes.txt"), "w", encoding="utf-8") as f:
+        f.write("\n".join(r["line"] for r in notes.orderBy("note_id").collect()) + "\n")
+    assert spark_rows(exclusion_pairs(read_exclusion_text(spark, folder))) == spark_rows(exclusion_pairs(notes))
