@@ -1,0 +1,38 @@
+"""Connected components of a large graph of links, by joins alone."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from subsight.session import materialize
+
+
+def _star(links: DataFrame, keep_larger: bool) -> DataFrame:
+    """Link each node's neighbours to the smallest among them and itself.
+
+    With ``keep_larger`` a node passes on its larger neighbours, else the
+    smaller ones and itself. Alternating both shrinks every component to a star.
+    """
+    both = links.select("a", "b").union(links.select("b", "a")) if keep_larger else links.select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+    joined = both.join(lowest, "a")
+    if keep_larger:
+        out = joined.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    else:
+        out = joined.select(F.col("b").alias("a"), F.col("low").alias("b")).union(
+            lowest.select("a", F.col("low").alias("b")))
+    return out.where("a <> b").distinct()
+
+
+def components(links: DataFrame) -> DataFrame:
+    """(node, root) for every node of ``links`` (a, b) but the roots; a root is the smallest node it is linked with."""
+    state = None
+    links = materialize(links.where("a <> b").select("a", "b"), "links")
+    while True:
+        links = materialize(_star(_star(links, True), False), "links")
+        seen = links.agg(F.count("*"), F.sum(F.hash("a", "b").cast("long"))).first()
+        if seen == state:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        state = seen
