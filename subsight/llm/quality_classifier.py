@@ -27,6 +27,7 @@ NGRAMS = (3, 4, 5)
 BUCKET_BITS = 17
 #: Stands in for every word that begins a repeated passage, so that repetition has a vector of its own.
 REPEATED = b"\n"
+_SAMPLE = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("quality", pa.int32())])
 
 
 def word_features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -98,7 +99,7 @@ def train(texts: pa.Array, labels: np.ndarray, size: int = 16, epochs: int = 8,
             continue
         share = np.bincount(which, minlength=len(first) - 1) / len(words) / np.diff(first)
         bucket, at = np.unique(buckets, return_inverse=True)
-        docs.append((bucket, np.bincount(at, np.repeat(share, np.diff(first))).astype(np.float32)))
+        docs.append((bucket.astype(np.int32), np.bincount(at, np.repeat(share, np.diff(first))).astype(np.float32)))
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / size, 1 / size, (2**BUCKET_BITS, size)).astype(np.float32)
     output, bias = np.zeros((size, 2), np.float32), np.zeros(2, np.float32)
@@ -127,11 +128,21 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_labelled: int = 60
     """Train on at most ``max_labelled`` documents, drawn by a hash of doc_id from all that have a label of 0 or 1."""
     chosen = (labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "quality").distinct()
               .orderBy(F.xxhash64("doc_id"), "quality").limit(max_labelled))
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").toArrow().sort_by(
-        [("doc_id", "ascending"), ("quality", "ascending"), ("text", "ascending")]).combine_chunks()
-    if not sample.num_rows:
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, schema=_SAMPLE).sort_by(
+            [("doc_id", "ascending"), ("quality", "ascending"), ("text", "ascending")]).combine_chunks()
+        texts = rows.column("text").combine_chunks() if rows.num_rows else pa.array([], pa.string())
+        model = train(texts, rows.column("quality").to_numpy().astype(np.int64))
+        yield pa.RecordBatch.from_pydict({"feature_value": [model.feature_value.astype(np.float64).tobytes()], "bias": [model.bias]})
+
+    # The sample is bounded, so one worker can learn from it.
+    model = sample.select("doc_id", "text", F.col("quality").cast("int")).repartition(1).mapInArrow(
+        learn, "feature_value binary, bias double").first()
+    if model is None:  # no labelled row, hence no partition to learn from
         return train(pa.array([], pa.string()), np.zeros(0, np.int64))
-    return train(sample.column("text").chunk(0), sample.column("quality").to_numpy().astype(np.int64))
+    return QualityModel(np.frombuffer(model.feature_value), model.bias)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, accept: float = 0.7) -> DataFrame:
