@@ -281,12 +281,18 @@ def campaign_week_job(responses: DataFrame, stored: DataFrame, as_of: dt.date,
     """Merge the previous Monday-to-Sunday week's campaign rows into the stored table.
 
     Returns the whole merged table; rows outside the week are ``kept``. A
-    failed fetch gives no source rows for its days, never zeros.
+    failed fetch gives no source rows for its days, never zeros. The push
+    campaign's figures combine several requests, so while one of an account's
+    campaign or push requests of the week has no usable response, that
+    account's stored push rows stay as they are.
     """
     start, end = previous_week(as_of)
     week = responses.filter((F.col("date_from") <= F.lit(end)) & (F.col("date_to") >= F.lit(start)))
     source = campaign_stats(campaign_daily(week), push_impressions(week, needle), name)
     source = source.filter(F.col("date").between(F.lit(start), F.lit(end)))
+    incomplete = (fetch_status(week.filter(F.col("report").isin("campaign", "push"))).filter(~F.col("usable"))
+                  .select("account_id", F.lit(name).alias("campaign")).distinct())
+    source = source.join(incomplete, ["account_id", "campaign"], "left_anti")
     return merge_changes(stored, source, ["account_id", "date", "campaign"], CAMPAIGN_MEASURES)
 
 

@@ -174,24 +174,25 @@ def resume_ledger(spark: SparkSession, payments: DataFrame, table_dir: str, file
     """Build the ledger file group by file group, resuming after a stop.
 
     Each step merges the next export files (in text order) into the ledger and
-    commits a new version of the table; a restarted run reads the newest
-    committed version, whose ``last_file`` is the last file fully merged, and
-    continues after it, so no file is applied twice. Returns the latest version.
+    commits a new version of the table, with the names of all files merged so
+    far beside it. A restarted run merges every file that the newest committed
+    version does not name, so a file that lands late is merged whatever its
+    name, and no file is applied twice. Returns the latest version.
     """
     table = VersionedTable(spark, table_dir)
     current = table.read()
     step = table.latest_version() or 0
-    done = None if current is None else current.agg(F.max("last_file")).first()[0]
+    merged_files = lambda version: f"{table_dir}/merged_files/v={version}"
     # File names only (one per weekly export), gathered to plan the steps.
-    pending = payments.select("export_file").distinct()
-    if done is not None:
-        pending = pending.filter(F.col("export_file") > F.lit(done))
-    todo = sorted(r[0] for r in pending.collect())
+    done = set() if current is None else {r[0] for r in spark.read.parquet(merged_files(step)).collect()}
+    todo = sorted({r[0] for r in payments.select("export_file").distinct().collect()} - done)
     for i in range(0, len(todo), files_per_step):
         group = todo[i:i + files_per_step]
         rows = payments.filter(F.col("export_file").isin(group))
         merged = payment_ledger(rows) if current is None else merge_ledger(current, rows)
         step += 1
+        done.update(group)
+        spark.createDataFrame([(f,) for f in sorted(done)], "export_file string").write.mode("overwrite").parquet(merged_files(step))
         current = table.write(merged, step)
     return current
 

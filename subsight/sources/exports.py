@@ -84,13 +84,17 @@ def file_layouts(lines: DataFrame) -> DataFrame:
 
 
 def body_lines(lines: DataFrame) -> DataFrame:
-    """Non-empty lines after each file's header, split into fields."""
+    """Non-empty lines after each file's header, split into fields.
+
+    A file without a header gives all its lines, marked by ``no_header``.
+    """
     distinct = lines.select("file_name", "line_no", "line").dropDuplicates(["file_name", "line_no"])
     j = distinct.join(file_layouts(distinct), "file_name")
-    body = j.filter((F.col("line_no") > F.col("header_no")) & (F.col("line") != ""))
+    no_header = F.col("header_no").isNull()
+    body = j.filter((no_header | (F.col("line_no") > F.col("header_no"))) & (F.col("line") != ""))
     parts = F.split(F.col("line"), ";", -1)
     fields = F.when(F.col("plain"), F.slice(parts, 2, F.size(parts))).otherwise(parts)
-    return body.select("file_name", "line_no", "line", "plain", fields.alias("fields"))
+    return body.select("file_name", "line_no", "line", "plain", fields.alias("fields"), no_header.alias("no_header"))
 
 
 def typed_field(field: Column, kind: str) -> Column:
@@ -106,15 +110,18 @@ def typed_field(field: Column, kind: str) -> Column:
 
 
 def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed payment rows and the quarantine of malformed lines."""
+    """Typed payment rows and the quarantine of malformed lines and of files without a header.
+
+    Every non-empty body line ends up in exactly one of the two.
+    """
     body = body_lines(lines)
-    valid = F.size("fields") == len(EXPORT_COLUMNS)
+    valid = ~F.col("no_header") & (F.size("fields") == len(EXPORT_COLUMNS))
     rows = body.filter(valid).select(
         "file_name", F.col("line_no").cast("int").alias("line_no"),
         *[typed_field(F.col("fields")[i], t).alias(n) for i, (n, t) in enumerate(EXPORT_COLUMNS)])
     quarantine = body.filter(~valid).select(
         "file_name", "line_no", "line", F.size("fields").alias("fields"),
-        F.lit("field count").alias("reason"))
+        F.when(F.col("no_header"), "no header").otherwise("field count").alias("reason"))
     return rows, quarantine
 
 

@@ -9,6 +9,7 @@ from subsight.functions.dates import russian_date
 from subsight.functions.numbers import percent, spaced_integer
 from subsight.functions.text import landed_file_name
 from subsight.operators.dedup import keep_first
+from subsight.session import run_dir
 from subsight.tables import read_table
 
 TEXT_COLUMNS = ("date_text", "visitors_text", "installs_text", "conversion_text",
@@ -56,4 +57,8 @@ def read_store_csv(spark: SparkSession, path: str, account_id: int) -> DataFrame
 
 
 def run_store_performance_daily(spark: SparkSession, root: str) -> DataFrame:
-    return store_performance(read_table(spark, root, "store_pages"))
+    """Daily store figures; lines without a readable date are written to the quarantine beside them."""
+    pages, out = read_table(spark, root, "store_pages"), run_dir(spark, "store_performance_daily")
+    store_quarantine(pages).write.parquet(f"{out}/quarantine")
+    store_performance(pages).write.parquet(f"{out}/daily")
+    return spark.read.parquet(f"{out}/daily")

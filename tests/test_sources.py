@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from subsight.plans.conversions import run_weekly_conversions
-from subsight.plans.marketing import run_daily_kpi_job
+from subsight.plans.marketing import campaign_week_job, run_daily_kpi_job
 from subsight.plans.payments import payment_ledger, resume_ledger
-from subsight.sources.exports import parse_export_lines, read_export_text
+from subsight.sources.exports import HEADER_START, parse_export_lines, read_export_text
 from subsight.sources.sinks import write_report
 from tests.compare import spark_rows
 
@@ -55,6 +56,36 @@ def test_ledger_resumes_and_reruns(spark, odd):
     assert spark_rows(again) == want
 
 
+def test_ledger_merges_a_file_that_lands_late(spark, odd):
+    payments = spark.read.parquet(f"{odd}/payments.parquet")
+    late = payments.agg(F.min("export_file")).first()[0]
+    table = tempfile.mkdtemp(prefix="ledger-") + "/ledger"
+    resume_ledger(spark, payments.filter(F.col("export_file") != late), table, 30)
+    want = spark_rows(payment_ledger(payments))
+    assert spark_rows(resume_ledger(spark, payments, table, 30)) == want
+    assert spark_rows(resume_ledger(spark, payments, table, 30)) == want
+
+
+def test_lines_of_a_file_without_header_are_quarantined(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/export_lines.parquet")
+    headless = lines.filter((F.col("line_no") > 1) & (F.col("line") != "") & ~F.col("line").startswith(HEADER_START))
+    rows, quarantine = parse_export_lines(headless)
+    assert headless.count() > 0
+    assert rows.count() + quarantine.count() == headless.dropDuplicates(["file_name", "line_no"]).count()
+    assert rows.count() == 0 and {r.reason for r in quarantine.collect()} == {"no header"}
+
+
+def test_failed_fetches_leave_stored_push_rows_alone(spark, sf001):
+    responses = spark.read.parquet(f"{sf001}/api_responses.parquet")
+    stored = spark.read.parquet(f"{sf001}/campaign_days.parquet")
+    pushed = (F.col("campaign") == "Lumo Android push") & F.col("date").between("2024-12-30", "2025-01-05")
+    for report in ("campaign", "push"):
+        failed = responses.withColumn("http_status", F.when(F.col("report") == report, 500).otherwise(F.col("http_status")))
+        merged = campaign_week_job(failed, stored, dt.date(2025, 1, 8))
+        columns = ["account_id", "date", "campaign", "impressions", "clicks", "installations"]
+        assert spark_rows(merged.filter(pushed).select(*columns)) == spark_rows(stored.filter(pushed).select(*columns).distinct())
+
+
 def test_report_files(spark, sf001):
     report = run_weekly_conversions(spark, sf001)
     base = tempfile.mkdtemp(prefix="reports-")
