@@ -222,7 +222,8 @@ def token_segments(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFra
         if held:
             yield segment()
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    # The bounds of the ranges come from a sample on the driver, which must not hold texts.
+    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     return ordered.mapInArrow(encode, SEGMENT_SCHEMA)
 
 
