@@ -11,8 +11,10 @@ Texts that agree in all slots of a band meet in a bucket. First each is compared
 with one leader of its bucket, a different one in every band, which joins nearly
 all that belong together at a cost linear in the bucket. Then only texts that
 are still outside the largest group of a bucket are compared with the members of
-its other groups, so no link between groups is lost. Comparisons are exact, on
-the whole sets of shingles. Groups are the connected components of the links.
+its other groups, so no link between groups is lost. Sketches of 1,024 bits tell
+within that join which of them are too far apart; the others' texts are compared
+exactly, as all before, on the whole sets of shingles. Groups are the connected
+components of the links.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ from subsight.tables import read_table
 SHINGLE_WORDS = 5
 #: 24 bands of 4 slots: a pair of similarity 0.8 shares no band in 1 of 300,000 cases.
 BANDS, ROWS = 24, 4
+#: 64-bit parts of a sketch.
+SKETCH = [f"bits{i}" for i in range(16)]
 
 
 def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -50,10 +54,14 @@ def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return shingle[where], text[where], count
 
 
-def signatures(texts: pa.Array, slots: int = BANDS * ROWS) -> np.ndarray:
-    """ProbMinHash signature of each text; slots of a text without words are 0."""
+def signatures(texts: pa.Array, slots: int = BANDS * ROWS, weighted: bool = True) -> np.ndarray:
+    """ProbMinHash signature of each text; slots of a text without words are 0.
+
+    Unweighted, two texts agree in a slot with a probability equal to the
+    Jaccard similarity of their shingle sets.
+    """
     shingle, text, count = _shingles(texts)
-    weight = 1 + np.log(count)
+    weight = 1 + np.log(count) if weighted else np.ones(len(count))
     earliest = np.full(len(texts) * slots, np.inf)
     winner = np.zeros(len(texts) * slots, dtype=np.uint64)
     time, turn = np.zeros(len(shingle)), 0
@@ -70,6 +78,16 @@ def signatures(texts: pa.Array, slots: int = BANDS * ROWS) -> np.ndarray:
     return winner.reshape(-1, slots)
 
 
+def sketches(texts: pa.Array, at_once: int = 1024) -> np.ndarray:
+    """One random bit for each slot of an unweighted signature, in 64-bit parts: equal slots have equal bits."""
+    slots = 64 * len(SKETCH)
+    parts = [np.zeros((0, len(SKETCH)), np.int64)]
+    for low in range(0, len(texts), at_once):
+        bits = mix(signatures(texts.slice(low, at_once), slots, weighted=False) + mix(np.arange(slots, dtype=np.uint64))) & np.uint64(1)
+        parts.append(np.packbits(bits.astype(np.uint8), axis=1).view(np.int64))
+    return np.concatenate(parts)
+
+
 def similarity(left: pa.Array, right: pa.Array) -> np.ndarray:
     """Jaccard similarity of the shingle sets of each pair of texts (0 where both are empty)."""
     sets = []
@@ -137,8 +155,21 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     largest = (placed.groupBy("bucket", "root").count().groupBy("bucket")
                .agg(F.count("*").alias("groups"), F.max_by("root", F.struct("count", "root")).alias("main")).where("groups > 1"))
     split = placed.join(largest, "bucket")
-    strays = split.where("root <> main").select("bucket", F.col("node").alias("other"), F.col("root").alias("other_root"))
-    more = linked(split.join(strays, "bucket").where("root <> other_root").select("node", "other"))
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            yield pa.RecordBatch.from_arrays([piece.column("text_key"), *map(pa.array, sketches(piece.column("text")).T)], ["node", *SKETCH])
+
+    sketched = texts.join(split.select(F.col("node").alias("text_key")).distinct(), "text_key", "left_semi").mapInArrow(
+        sketch, "node long, " + ", ".join(f"{part} long" for part in SKETCH))
+    split = materialize(split.join(sketched, "node"), "split-buckets")
+    strays = split.where("root <> main").select(
+        "bucket", F.col("node").alias("other"), F.col("root").alias("other_root"), *(F.col(part).alias(f"other_{part}") for part in SKETCH))
+    # Half of the unequal slots differ in their bit. Four deviations more than expected at the threshold are let through.
+    expected = 32 * len(SKETCH) * (1 - threshold)
+    differing = " + ".join(f"bit_count({part} ^ other_{part})" for part in SKETCH)
+    more = linked(split.join(strays, "bucket").where(
+        f"root <> other_root AND {differing} <= {expected + 4 * expected**0.5}").select("node", "other"))
     roots = components(links.union(more))
     rows = materialize(docs.select("doc_id", "text_key").join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
                        .select("doc_id", "text_key", F.coalesce("root", "text_key").alias("root")), "grouped")

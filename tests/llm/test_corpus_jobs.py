@@ -126,6 +126,26 @@ def test_signatures_estimate_similarity():
     assert abs((slots[0] == slots[1]).mean() - near_duplicates.similarity(pair[:1], pair[1:])[0]) < 0.05
 
 
+def test_groups_match_brute_force_around_the_threshold(spark):
+    # Made-up edits of one text, from hardly changed to half rewritten, all meeting in the same buckets.
+    base, rows = text(150).split(), []
+    for i in range(240):
+        words = list(base)
+        for at in RNG.choice(150, i % 12, replace=False):
+            words[at] = f"new{i}"
+        rows.append((i, " ".join(words)))
+    left, right = np.triu_indices(len(rows), 1)
+    texts = pa.array([t for _, t in rows])
+    alike = near_duplicates.similarity(texts.take(pa.array(left)), texts.take(pa.array(right))) >= 0.8
+    group = list(range(len(rows)))
+    for a, b in zip(left[alike], right[alike]):
+        low, high = sorted((group[a], group[b]))
+        group = [low if g == high else g for g in group]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert 1 < len(set(group)) < 200
+    assert {r.doc_id: r.group_id for r in found} == dict(enumerate(group))
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, 101), (102, 101), (7, 7)]
     roots = {r.node: r.root for r in components.components(spark.createDataFrame(links, "a long, b long")).collect()}
