@@ -158,18 +158,25 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            yield pa.RecordBatch.from_arrays([piece.column("text_key"), *map(pa.array, sketches(piece.column("text")).T)], ["node", *SKETCH])
+            yield pa.RecordBatch.from_arrays(
+                [piece.column("text_key"), piece.column("buckets"), *map(pa.array, sketches(piece.column("text")).T)],
+                ["node", "buckets", *SKETCH])
 
-    sketched = texts.join(split.select(F.col("node").alias("text_key")).distinct(), "text_key", "left_semi").mapInArrow(
-        sketch, "node long, " + ", ".join(f"{part} long" for part in SKETCH))
+    # A text is in one bucket a band at most, so these lists are short.
+    own = split.groupBy(F.col("node").alias("text_key")).agg(F.collect_list("bucket").alias("buckets"))
+    sketched = texts.join(own, "text_key").select("text_key", "text", "buckets").mapInArrow(
+        sketch, "node long, buckets array<long>, " + ", ".join(f"{part} long" for part in SKETCH))
     split = materialize(split.join(sketched, "node"), "split-buckets")
     strays = split.where("root <> main").select(
-        "bucket", F.col("node").alias("other"), F.col("root").alias("other_root"), *(F.col(part).alias(f"other_{part}") for part in SKETCH))
+        "bucket", F.col("node").alias("other"), F.col("root").alias("other_root"), F.col("buckets").alias("other_buckets"),
+        *(F.col(part).alias(f"other_{part}") for part in SKETCH))
     # Half of the unequal slots differ in their bit. Four deviations more than expected at the threshold are let through.
     expected = 32 * len(SKETCH) * (1 - threshold)
     differing = " + ".join(f"bit_count({part} ^ other_{part})" for part in SKETCH)
+    # Of all buckets that two texts share, only the first lets them meet, and two strays meet once.
     more = linked(split.join(strays, "bucket").where(
-        f"root <> other_root AND {differing} <= {expected + 4 * expected**0.5}").select("node", "other"))
+        f"root <> other_root AND (root = main OR node < other) AND {differing} <= {expected + 4 * expected**0.5} "
+        "AND array_min(array_intersect(buckets, other_buckets)) = bucket").select("node", "other"))
     roots = components(links.union(more))
     rows = materialize(docs.select("doc_id", "text_key").join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
                        .select("doc_id", "text_key", F.coalesce("root", "text_key").alias("root")), "grouped")
