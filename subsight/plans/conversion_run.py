@@ -26,9 +26,9 @@ def attributed_conversion_report(spark: SparkSession, payments: DataFrame, insta
                                  notes: DataFrame, out_dir: str, domain: str = "team.example",
                                  parallel_jobs: int = 4) -> DataFrame:
     """Write all conversion reports under ``out_dir``; return (report, rows, path) per report."""
-    one = write_table(C.one_per_payment(payments), f"{out_dir}/payments")
-    after = write_table(C.payment_stages(one, "after_promo", unique=True), f"{out_dir}/stages/after_promo")
-    primary = write_table(C.payment_stages(one, "promo_or_primary", unique=True),
+    one = write_table(C.one_per_payment(payments, [*C.PAYMENT_ORDER, "app"]), f"{out_dir}/payments")
+    after = write_table(C.payment_stages(one, "after_promo", materialize=False, unique=True), f"{out_dir}/stages/after_promo")
+    primary = write_table(C.payment_stages(one, "promo_or_primary", materialize=False, unique=True),
                           f"{out_dir}/stages/promo_or_primary")
     pairs = exclusion_pairs(notes, domain)
     residual = write_table(C.residual_payments(one, installs, pairs, unique=True), f"{out_dir}/residual")

@@ -34,23 +34,33 @@ SUCCESS = "успешно"
 
 STAGE_COLUMNS = ("payment_id", "email", "package_id", "package", "device_id", "paid_at", "amount")
 
+#: Tells apart rows of one payment within one export file: the smallest by these columns stands for it.
+PAYMENT_ORDER = ("amount", "status", "paid_at", "package_id", "package", "email", "device_id", "payment_type", "promo")
+
 MONEY = "decimal(28,2)"
 
 
 # --------------------------------------------------------------------------- inputs
 
-def one_per_payment(payments: DataFrame) -> DataFrame:
+def one_per_payment(payments: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per payment_id: the row of the first export file in text order.
 
-    Differing rows of one id within one file are told apart by their other
-    columns, so the pick is deterministic.
+    Differing rows of one id within one file are told apart by PAYMENT_ORDER
+    (nulls first), then by the remaining columns. With ``columns`` the result
+    has payment_id and these; of PAYMENT_ORDER it then reads only what decides
+    their values.
     """
-    return keep_first(payments, ["payment_id"], ["export_file"])
+    if columns is None:
+        return keep_first(payments, ["payment_id"], ["export_file", *PAYMENT_ORDER])
+    rest = [c for c in columns if c not in PAYMENT_ORDER]
+    depth = len(PAYMENT_ORDER) if rest else max(PAYMENT_ORDER.index(c) for c in columns) + 1
+    order = ["export_file", *PAYMENT_ORDER[:depth]]
+    return keep_first(payments.select("payment_id", *order, *rest), ["payment_id"], order).select("payment_id", *columns)
 
 
-def unique_payments(payments: DataFrame, unique: bool = False) -> DataFrame:
-    """``payments`` if already one row per id (``unique``), else :func:`one_per_payment`."""
-    return payments if unique else one_per_payment(payments)
+def unique_payments(payments: DataFrame, columns: Sequence[str], unique: bool = False) -> DataFrame:
+    """payment_id and ``columns`` of ``payments`` if already one row per id (``unique``), else of :func:`one_per_payment`."""
+    return payments.select("payment_id", *columns) if unique else one_per_payment(payments, columns)
 
 
 def successful_payments(payments: DataFrame, keep_null_package: bool = False, unique: bool = False) -> DataFrame:
@@ -58,7 +68,7 @@ def successful_payments(payments: DataFrame, keep_null_package: bool = False, un
     ok = (F.lower("status") == SUCCESS) & F.col("email").isNotNull()
     if not keep_null_package:
         ok = ok & F.col("package_id").isNotNull()
-    return unique_payments(payments, unique).filter(ok)
+    return unique_payments(payments, PAYMENT_ORDER, unique).filter(ok)
 
 
 def payment_stages(payments: DataFrame, rule: str = "after_promo", materialize: bool = True,
@@ -147,7 +157,7 @@ def monthly_conversions(staged: DataFrame) -> DataFrame:
 
 def payment_trackers(payments: DataFrame, installs: DataFrame, unique: bool = False) -> DataFrame:
     """Every payment (no status filter) whose device has an install, with the first install's tracker."""
-    one = unique_payments(payments, unique).select("payment_id", "amount", "package", "device_id")
+    one = unique_payments(payments, ["amount", "package", "device_id"], unique)
     return attribute_first(one, installs, tracker_col="tracker_name", fill=None, how="inner") \
         .select("payment_id", "amount", "package", "device_id", "tracker_name")
 
@@ -241,7 +251,7 @@ def residual_payments(payments: DataFrame, installs: DataFrame, pairs: DataFrame
     No status filter and no classification. The tracker is the install's, else
     the app name after its vertical bar, else null.
     """
-    one = unique_payments(payments, unique).select("payment_id", "email", "device_id", "paid_at", "amount", "app")
+    one = unique_payments(payments, ["email", "device_id", "paid_at", "amount", "app"], unique)
     kept = one.join(pairs.select("email", "device_id"), ["email", "device_id"], "left_anti")
     rows = attribute_all(kept, installs, tracker_col="_install_tracker", fill=None)
     rows = rows.withColumn("tracker", F.coalesce(F.col("_install_tracker"), app_suffix("app")))
@@ -315,7 +325,7 @@ def attribution_coverage(payments: DataFrame, installs: DataFrame) -> DataFrame:
 
 def exclusion_impact(payments: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per month: all payments and revenue, and those the exclusion list removes."""
-    one = one_per_payment(payments).filter(F.col("paid_at").isNotNull())
+    one = one_per_payment(payments, ["email", "device_id", "paid_at", "amount"]).filter(F.col("paid_at").isNotNull())
     flagged = pairs.select("email", "device_id").distinct().withColumn("_excluded", F.lit(True))
     rows = with_month(one.join(flagged, ["email", "device_id"], "left"))
     x = F.coalesce(F.col("_excluded"), F.lit(False))

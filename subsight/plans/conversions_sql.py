@@ -9,9 +9,8 @@ aggregation-based classifier the Spark jobs use.
 #: Rows of one payment_id within one export file are told apart by their other
 #: columns (nulls first), the same deterministic pick as the Spark jobs make.
 _TIE = ", ".join(f"{c} NULLS FIRST" for c in (
-    "amount", "status", "paid_at", "package_id", "package", "user_id", "email", "device_id",
-    "decline_reason", "refund", "refund_amount", "subscription_id", "platform", "app",
-    "payment_type", "promo"))
+    "amount", "status", "paid_at", "package_id", "package", "email", "device_id", "payment_type", "promo",
+    "decline_reason", "refund", "refund_amount", "app"))
 
 _ONE = f"""
 one AS (

@@ -15,7 +15,6 @@ from subsight import session
 from subsight.functions import dates as D
 from subsight.functions.text import norm
 from subsight.operators.attribution import install_map
-from subsight.operators.dedup import keep_last
 from subsight.plans.conversions import MONEY, SUCCESS, one_per_payment, with_month
 from subsight.streaming.state import VersionedTable
 from subsight.tables import read_table
@@ -95,7 +94,7 @@ def late_payments(payments: DataFrame) -> DataFrame:
 
 def decline_summary(payments: DataFrame) -> DataFrame:
     """Declined payments, their amount and payers per month and decline reason."""
-    rows = with_month(one_per_payment(payments)
+    rows = with_month(one_per_payment(payments, ["status", "paid_at", "amount", "email", "decline_reason"])
                       .filter((norm("status") == DECLINED) & F.col("paid_at").isNotNull()))
     return rows.groupBy("year", "month", "decline_reason").agg(
         F.count(F.lit(1)).alias("payments"),
@@ -105,7 +104,7 @@ def decline_summary(payments: DataFrame) -> DataFrame:
 
 def refund_summary(payments: DataFrame) -> DataFrame:
     """Refunded payments and refunded amounts per month and package id."""
-    rows = with_month(one_per_payment(payments).filter(
+    rows = with_month(one_per_payment(payments, ["paid_at", "package_id", "refund", "refund_amount"]).filter(
         F.col("refund").isNotNull() & F.col("paid_at").isNotNull() & F.col("package_id").isNotNull()))
     return rows.groupBy("year", "month", "package_id").agg(
         F.count(F.lit(1)).alias("refunds"),
@@ -114,7 +113,7 @@ def refund_summary(payments: DataFrame) -> DataFrame:
 
 def shared_devices(payments: DataFrame) -> DataFrame:
     """Devices used by at least two e-mails, with the sorted distinct e-mails."""
-    rows = one_per_payment(payments).filter(F.col("device_id").isNotNull() & F.col("email").isNotNull())
+    rows = one_per_payment(payments, ["device_id", "email"]).filter(F.col("device_id").isNotNull() & F.col("email").isNotNull())
     per_pair = rows.groupBy("device_id", "email").agg(F.count(F.lit(1)).alias("_n"))
     rep = per_pair.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("emails"),
@@ -137,14 +136,16 @@ def payment_ledger(payments: DataFrame) -> DataFrame:
     """One row per payment id with the values of its row from the last export file.
 
     Files are applied in text order of their names, a later file's row
-    replacing the stored one; first_file, last_file and copies record where
-    the payment appeared. Applying the same files again changes nothing.
+    replacing the stored one; of differing rows within that file the largest by
+    the ledger's columns, in their order, stands (null is smaller than any
+    value). first_file, last_file and copies record where the payment appeared.
+    Applying the same files again changes nothing.
     """
-    last = keep_last(payments, ["payment_id"], ["export_file"]).select(*LEDGER_COLUMNS)
-    seen = payments.groupBy("payment_id").agg(
-        F.min("export_file").alias("first_file"), F.max("export_file").alias("last_file"),
-        F.count(F.lit(1)).alias("copies"))
-    return last.join(seen, "payment_id")
+    values = LEDGER_COLUMNS[1:]
+    return payments.groupBy("payment_id").agg(
+        F.max(F.struct("export_file", *values)).alias("_last"), F.min("export_file").alias("first_file"),
+        F.count(F.lit(1)).alias("copies"),
+    ).select("payment_id", *(f"_last.{c}" for c in values), "first_file", F.col("_last.export_file").alias("last_file"), "copies")
 
 
 def merge_ledger(ledger: DataFrame, payments: DataFrame) -> DataFrame:

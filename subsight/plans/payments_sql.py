@@ -61,9 +61,7 @@ SELECT * FROM names WHERE package_id IN (
   SELECT package_id FROM names GROUP BY package_id HAVING count(*) >= 2)"""
 
 _TIE_DESC = ", ".join(f"{c} DESC NULLS LAST" for c in (
-    "amount", "status", "paid_at", "package_id", "package", "user_id", "email", "device_id",
-    "decline_reason", "refund", "refund_amount", "subscription_id", "platform", "app",
-    "payment_type", "promo"))
+    "amount", "status", "paid_at", "package_id", "email", "device_id", "payment_type", "promo"))
 
 PAYMENT_LEDGER_SQL = f"""
 WITH last AS (

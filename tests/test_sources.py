@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 from pyspark.sql import functions as F
@@ -113,10 +114,16 @@ def test_daily_job_filter_reaches_the_scan(spark, sf001):
 
 
 def test_scans_read_only_needed_columns(spark, sf001):
-    from subsight.plans.payments import refund_summary
+    from subsight.plans.payments import refund_summary, shared_devices
     payments = spark.read.parquet(f"{sf001}/payments.parquet")
-    plan = refund_summary(payments)._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema" in plan
+
+    def read(report):
+        scan = report._jdf.queryExecution().sparkPlan().collectLeaves().head()
+        return set(re.findall(r"(\w+)#", scan.output().mkString(" ")))
+
+    order = {"payment_id", "export_file", "amount", "status", "paid_at", "package_id", "package", "email", "device_id"}
+    assert read(shared_devices(payments)) == order
+    assert read(refund_summary(payments)) == order | {"payment_type", "promo", "refund", "refund_amount"}
 
 
 def test_response_json_round_trip(spark, sf001):
