@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from subsight.operators.dedup import keep_last
-from subsight.session import run_dir
+from subsight import session
 from subsight.tables import read_table
 
 REQUEST = ("report", "account_id", "app_id", "date_from", "date_to")
@@ -109,7 +109,7 @@ def fetch_status(responses: DataFrame) -> DataFrame:
 def run_analytics_report_rows(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the usable responses; the status of every fetch is written to the shared folder."""
     responses = read_table(spark, root, "api_responses")
-    fetch_status(responses).write.parquet(f"{run_dir(spark, 'analytics_report_rows')}/fetch_status")
+    fetch_status(responses).write.parquet(f"{session.run_dir(spark, 'analytics_report_rows')}/fetch_status")
     return report_rows(responses)
 
 
