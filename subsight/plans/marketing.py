@@ -80,15 +80,28 @@ def visitor_split(responses: DataFrame) -> DataFrame:
                   ("ym_organic", "ym_non_organic"))
 
 
+def _app_sums(users, new_users, vod, simple) -> list:
+    """Sums over an account's apps from which :func:`_site_measures` gives the day's figures."""
+    return [F.count(users).alias("_apps"), F.sum(users).alias("_users"), F.sum(new_users.cast(EXACT)).alias("_new"),
+            F.max(vod).alias("_vod"), F.max(simple).alias("_simple"),
+            F.sum(vod * users).alias("_vod_users"), F.sum(simple * users).alias("_simple_users")]
+
+
+def _site_measures() -> list:
+    """New users and both rates; the rates of several apps are averaged by their users."""
+    def rate(name):
+        mean = F.when(F.col("_users") == 0, 0.0).otherwise(F.try_divide(F.col(f"_{name}_users"), F.col("_users")))
+        value = F.when(F.col("_apps") > 1, mean).otherwise(F.col(f"_{name}"))
+        return F.bround(F.coalesce(value, F.lit(0.0)).cast(EXACT), 2).cast("decimal(9,2)").alias(f"{name}_conversion")
+
+    return [F.bround(F.coalesce("_new", F.lit(0)), 0).cast("long").alias("new_users"), rate("vod"), rate("simple")]
+
+
 def site_totals(responses: DataFrame) -> DataFrame:
-    """New users and goal conversion rates per account and day, from report totals."""
-    t = report_totals(responses)
-    return t.select(
-        "account_id", "date",
-        F.bround(F.col("new_users").cast(EXACT), 0).cast("long").alias("new_users"),
-        F.bround(F.col("vod_conversion").cast(EXACT), 2).cast("decimal(9,2)").alias("vod_conversion"),
-        F.bround(F.col("simple_conversion").cast(EXACT), 2).cast("decimal(9,2)").alias("simple_conversion"),
-    )
+    """New users and goal conversion rates per account and day, over all its apps, from report totals."""
+    sums = report_totals(responses).groupBy("account_id", "date").agg(
+        *_app_sums(*map(F.col, ("users", "new_users", "vod_conversion", "simple_conversion"))))
+    return sums.select("account_id", "date", *_site_measures())
 
 
 DAILY_REPORTS = ("acquisition", "traffic", "traffic_totals")
@@ -107,7 +120,7 @@ def daily_kpi(responses: DataFrame) -> DataFrame:
     daily = responses.filter(F.col("report").isin(*DAILY_REPORTS))
     latest = latest_responses(daily)
     rows = latest.select("report", "account_id", F.col("date_from").alias("date"), "body.totals",
-                         F.explode_outer("body.data").alias("e"))
+                         F.posexplode_outer("body.data").alias("row_index", "e"))
     report = F.col("report")
     value = F.get(F.col("e.metrics"), 0).cast(EXACT)
     publisher = F.get(F.col("e.dimensions.name"), 0)
@@ -115,15 +128,13 @@ def daily_kpi(responses: DataFrame) -> DataFrame:
     acq, trf = report == "acquisition", report == "traffic"
     app_org = acq & (publisher.isNull() | norm(publisher).isin(*ORGANIC_PUBLISHERS))
     ym_org = trf & F.coalesce(source.isin(*ORGANIC_SOURCES), F.lit(False))
-    totals = report == "traffic_totals"
-
-    def total(i):
-        return F.max(F.when(totals, F.coalesce(F.get(F.col("totals"), i), F.lit(0.0))))
+    # A response's totals count once, whatever its number of data rows.
+    totals = (report == "traffic_totals") & (F.coalesce("row_index", F.lit(0)) == 0)
 
     sums = rows.groupBy("account_id", "date").agg(
         F.sum(F.when(app_org, value)).alias("_app_org"), F.sum(F.when(acq, value)).alias("_app_all"),
         F.sum(F.when(ym_org, value)).alias("_ym_org"), F.sum(F.when(trf, value)).alias("_ym_all"),
-        total(1).alias("_new"), total(2).alias("_vod"), total(3).alias("_simple"))
+        *_app_sums(*(F.when(totals, F.coalesce(F.get(F.col("totals"), i), F.lit(0.0))) for i in range(4))))
 
     def rounded(c, scale=0):
         return F.bround(F.coalesce(c, F.lit(0)).cast(EXACT), scale)
@@ -135,9 +146,7 @@ def daily_kpi(responses: DataFrame) -> DataFrame:
         rounded(F.coalesce(F.col("_app_all"), z) - F.coalesce(F.col("_app_org"), z)).cast("long").alias("app_non_organic"),
         rounded(F.col("_ym_org")).cast("long").alias("ym_organic"),
         rounded(F.coalesce(F.col("_ym_all"), z) - F.coalesce(F.col("_ym_org"), z)).cast("long").alias("ym_non_organic"),
-        rounded(F.col("_new")).cast("long").alias("new_users"),
-        rounded(F.col("_vod"), 2).cast("decimal(9,2)").alias("vod_conversion"),
-        rounded(F.col("_simple"), 2).cast("decimal(9,2)").alias("simple_conversion"),
+        *_site_measures(),
     )
 
 
@@ -282,17 +291,18 @@ def campaign_week_job(responses: DataFrame, stored: DataFrame, as_of: dt.date,
 
     Returns the whole merged table; rows outside the week are ``kept``. A
     failed fetch gives no source rows for its days, never zeros. The push
-    campaign's figures combine several requests, so while one of an account's
-    campaign or push requests of the week has no usable response, that
-    account's stored push rows stay as they are.
+    campaign's figures combine several requests, so on the days covered by a
+    campaign or push request without a usable response, the account's stored
+    push rows stay as they are.
     """
     start, end = previous_week(as_of)
     week = responses.filter((F.col("date_from") <= F.lit(end)) & (F.col("date_to") >= F.lit(start)))
     source = campaign_stats(campaign_daily(week), push_impressions(week, needle), name)
     source = source.filter(F.col("date").between(F.lit(start), F.lit(end)))
-    incomplete = (fetch_status(week.filter(F.col("report").isin("campaign", "push"))).filter(~F.col("usable"))
-                  .select("account_id", F.lit(name).alias("campaign")).distinct())
-    source = source.join(incomplete, ["account_id", "campaign"], "left_anti")
+    failed = fetch_status(week.filter(F.col("report").isin("campaign", "push"))).filter(~F.col("usable"))
+    days = F.sequence(F.greatest("date_from", F.lit(start)), F.least("date_to", F.lit(end)))
+    incomplete = failed.select("account_id", F.explode(days).alias("date"), F.lit(name).alias("campaign")).distinct()
+    source = source.join(incomplete, ["account_id", "date", "campaign"], "left_anti")
     return merge_changes(stored, source, ["account_id", "date", "campaign"], CAMPAIGN_MEASURES)
 
 
@@ -324,8 +334,10 @@ def daily_kpi_upsert(responses: DataFrame, stored: DataFrame, run_at=None) -> Da
                   stamp_col="updated_at", run_at=run_at if run_at is not None else _run_stamp())
 
 
-def run_daily_kpi_upsert(spark: SparkSession, root: str) -> DataFrame:
-    merged = daily_kpi_upsert(_responses(spark, root), read_table(spark, root, "kpi_days"))
+def run_daily_kpi_upsert(spark: SparkSession, root: str, run_at: str = "2025-06-30 00:00:00") -> DataFrame:
+    """Upsert all KPI days; rows written by the run are stamped ``run_at``."""
+    merged = daily_kpi_upsert(_responses(spark, root), read_table(spark, root, "kpi_days"),
+                              F.lit(run_at).cast("timestamp_ntz"))
     return write_table(merged, f"{session.run_dir(spark, 'daily_kpi_upsert')}/kpi_days")
 
 

@@ -80,10 +80,12 @@ visitors_ AS (
 ),
 site_ AS (
   SELECT account_id, date,
-         CAST(round_even(CAST(new_users AS DECIMAL(38,9)), 0) AS BIGINT) AS new_users,
-         CAST(round_even(CAST(vod_conversion AS DECIMAL(38,9)), 2) AS DECIMAL(9,2)) AS vod_conversion,
-         CAST(round_even(CAST(simple_conversion AS DECIMAL(38,9)), 2) AS DECIMAL(9,2)) AS simple_conversion
-  FROM totals
+         CAST(round_even(sum(CAST(new_users AS DECIMAL(38,9))), 0) AS BIGINT) AS new_users,
+         CAST(round_even(CAST(CASE WHEN count(*) = 1 THEN max(vod_conversion) WHEN sum(users) = 0 THEN 0
+                ELSE sum(vod_conversion * users) / sum(users) END AS DECIMAL(38,9)), 2) AS DECIMAL(9,2)) AS vod_conversion,
+         CAST(round_even(CAST(CASE WHEN count(*) = 1 THEN max(simple_conversion) WHEN sum(users) = 0 THEN 0
+                ELSE sum(simple_conversion * users) / sum(users) END AS DECIMAL(38,9)), 2) AS DECIMAL(9,2)) AS simple_conversion
+  FROM totals GROUP BY account_id, date
 ),
 kpi AS (
   SELECT coalesce(i.account_id, v.account_id, s.account_id) AS account_id,
@@ -190,8 +192,14 @@ SELECT account_id, CAST(date_trunc('week', date) AS DATE) AS week_start, campaig
        CASE WHEN sum(impressions) <> 0 THEN sum(clicks) / sum(impressions) END AS ctr
 FROM merged GROUP BY ALL"""
 CAMPAIGN_WEEK_JOB_SQL = _CAMP + """
-SELECT * FROM merged
-WHERE date BETWEEN DATE '2024-12-30' AND DATE '2025-01-05' AND action <> 'kept'"""
+SELECT * FROM merged m
+WHERE date BETWEEN DATE '2024-12-30' AND DATE '2025-01-05' AND action <> 'kept'
+  AND NOT (campaign = 'Lumo Android push' AND EXISTS (
+    SELECT 1 FROM (
+      SELECT account_id, date_from, date_to FROM api_responses WHERE report IN ('campaign', 'push')
+      GROUP BY report, account_id, app_id, date_from, date_to
+      HAVING count(*) FILTER (WHERE http_status = 200 AND body IS NOT NULL) = 0) f
+    WHERE f.account_id = m.account_id AND m.date BETWEEN f.date_from AND f.date_to))"""
 
 _KPI_MERGE = """
 , stored AS (SELECT DISTINCT * EXCLUDE (updated_at) FROM kpi_days),
@@ -216,6 +224,11 @@ KPI_BACKFILL_SQL = _KPI + _KPI_MERGE.format(start="DATE '2024-07-01'", end="DATE
 DAILY_KPI_JOB_SQL = _KPI + _KPI_MERGE.format(start="DATE '2025-03-14'", end="DATE '2025-03-14'") + \
     "\nSELECT * FROM merged WHERE action <> 'kept'"
 
+DAILY_KPI_UPSERT_SQL = _KPI + _KPI_MERGE.format(start="DATE '0001-01-01'", end="DATE '9999-12-31'") + """
+SELECT m.*, CASE WHEN m.action = 'kept' THEN k.updated_at ELSE TIMESTAMP '2025-06-30 00:00:00' END AS updated_at
+FROM merged m LEFT JOIN (SELECT DISTINCT account_id, date, updated_at FROM kpi_days) k
+  ON k.account_id = m.account_id AND k.date = m.date"""
+
 KPI_METRIC_CELLS_UPSERT_SQL = _KPI + """
 , cells AS (
   UNPIVOT (
@@ -263,7 +276,8 @@ dated AS (
   FROM parts l LEFT JOIN months m ON m.token = l.p.m
 ),
 typed AS (
-  SELECT account_id, file_name, date_text, date,
+  SELECT account_id, file_name, date_text, date, visitors_text, installs_text, conversion_text,
+         peer_median_text, peer_p25_text, peer_p75_text,
          TRY_CAST(regexp_replace(visitors_text, '[ \x{00A0}\x{202F}]', '', 'g') AS BIGINT) AS visitors,
          TRY_CAST(regexp_replace(installs_text, '[ \x{00A0}\x{202F}]', '', 'g') AS BIGINT) AS installs,
          {pct_conversion} AS conversion, {pct_median} AS peer_median,
@@ -272,7 +286,8 @@ typed AS (
 ),
 daily AS (
   SELECT account_id, date, visitors, installs, conversion, peer_median, peer_p25, peer_p75 FROM (
-    SELECT *, row_number() OVER (PARTITION BY account_id, date ORDER BY file_name, date_text) AS rn_ FROM typed
+    SELECT *, row_number() OVER (PARTITION BY account_id, date ORDER BY file_name, date_text, visitors_text,
+              installs_text, conversion_text, peer_median_text, peer_p25_text, peer_p75_text) AS rn_ FROM typed
   ) WHERE rn_ = 1
 )"""
 

@@ -56,12 +56,12 @@ def is_success():
     return (F.col("http_status") == 200) & F.col("body").isNotNull()
 
 
-def latest_responses(responses: DataFrame, report: str | None = None) -> DataFrame:
-    """The usable response of each request (requests without one are absent)."""
+def latest_responses(responses: DataFrame, report: str | None = None, keys=REQUEST) -> DataFrame:
+    """The usable response of each request, or of each value of ``keys`` (those without one are absent)."""
     rows = responses if report is None else responses.filter(F.col("report") == report)
     ok = rows.filter(is_success())
     return keep_last(ok.select(*REQUEST, "fetched_at", "response_id", "body"),
-                     list(REQUEST), ["fetched_at", "response_id"])
+                     list(keys), ["fetched_at", "response_id"])
 
 
 def report_rows(responses: DataFrame, report: str | None = None) -> DataFrame:
@@ -81,7 +81,7 @@ TOTALS = ("users", "new_users", "vod_conversion", "simple_conversion")
 
 def report_totals(responses: DataFrame, report: str = "traffic_totals", names=TOTALS) -> DataFrame:
     """Named positions of the usable response's totals; absent values are 0."""
-    latest = latest_responses(responses, report)
+    latest = latest_responses(responses, report, ("account_id", "app_id", "date_from"))
     cols = [F.coalesce(F.get(F.col("body.totals"), i), F.lit(0.0)).alias(n) for i, n in enumerate(names)]
     return latest.select("account_id", "app_id", F.col("date_from").alias("date"), *cols)
 

@@ -20,7 +20,7 @@ def parse_store_pages(pages: DataFrame) -> DataFrame:
     """Every distinct landed line with its typed values (``date`` null when unparseable)."""
     lines = pages.select("account_id", "file_name", *TEXT_COLUMNS).distinct()
     return lines.select(
-        "account_id", "file_name", "date_text",
+        "account_id", "file_name", *TEXT_COLUMNS[:-1],
         russian_date("date_text").alias("date"),
         spaced_integer("visitors_text").alias("visitors"),
         spaced_integer("installs_text").alias("installs"),
@@ -32,9 +32,13 @@ def parse_store_pages(pages: DataFrame) -> DataFrame:
 
 
 def store_performance(pages: DataFrame) -> DataFrame:
-    """Typed daily rows, one per account and date (exact repeated lines count once)."""
+    """Typed daily rows, one per account and date.
+
+    Of several lines that name one day, the smallest by file name and then by
+    its texts in column order counts.
+    """
     parsed = parse_store_pages(pages).filter(F.col("date").isNotNull())
-    daily = keep_first(parsed, ["account_id", "date"], ["file_name", "date_text"])
+    daily = keep_first(parsed, ["account_id", "date"], ["file_name", *TEXT_COLUMNS[:-1]])
     return daily.select("account_id", "date", "visitors", "installs", "conversion",
                         "peer_median", "peer_p25", "peer_p75")
 

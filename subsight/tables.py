@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 #: Tables of this project, one Parquet file (or folder) per table.
 TABLES = (
     "payments", "export_lines", "installs", "exclusion_notes", "api_responses",
-    "store_pages", "metric_cells", "kpi_days", "campaign_days",
+    "store_pages", "metric_cells", "kpi_days", "campaign_days", "csv_lines", "payments_db",
 )
 
 

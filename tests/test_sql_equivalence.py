@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import pytest
 
-from subsight.plans import conversions, conversions_sql, marketing, marketing_sql, payments, payments_sql, store
+from subsight.plans import (
+    cohorts, conversions, conversions_sql, marketing, marketing_sql, payments, payments_sql, reconciliation, store,
+)
 from subsight.sources import analytics, exports, exports_sql, notes
 from subsight.sources import store as store_source
 from tests.compare import assert_same
@@ -26,13 +28,15 @@ CASES = [
         "weekly_stage_summary", "subscription_lifecycle", "promo_cohort_conversion",
         "attribution_coverage", "exclusion_impact"]),
     (notes, conversions_sql, ["exclusion_pairs"]),
+    (cohorts, cohorts, ["tracker_cohort_value"]),
+    (reconciliation, reconciliation, ["payment_store_reconciliation"]),
     (payments, payments_sql, [
         "install_attribution_map", "payment_quality_report", "duplicate_payments", "late_payments",
         "decline_summary", "refund_summary", "shared_devices", "package_name_history", "payment_ledger"]),
     (exports, exports_sql, ["payment_export_ingest", "export_control_totals"]),
     (analytics, marketing_sql, ["analytics_report_rows", "analytics_report_totals", "fetch_status_report"]),
     (marketing, marketing_sql, [
-        "install_split", "visitor_split", "site_totals", "daily_kpi", "kpi_ratios", "kpi_metric_cells_upsert",
+        "install_split", "visitor_split", "site_totals", "daily_kpi", "daily_kpi_upsert", "kpi_ratios", "kpi_metric_cells_upsert",
         "daily_kpi_job", "kpi_backfill", "campaign_daily", "push_impressions", "campaign_stats",
         "campaign_stats_merge", "campaign_week_job", "campaign_weekly_totals"]),
     (store_source, marketing_sql, ["store_performance_daily"]),
@@ -49,13 +53,3 @@ def test_matches_sql_statement(spark, request, folder, module, sql_module, name)
     df = getattr(module, f"run_{name}")(spark, root)
     sql = getattr(sql_module, f"{name.upper()}_SQL")
     assert_same(df, sql, root)
-
-
-def test_daily_kpi_upsert_matches_backfill_over_all_days(spark, sf001):
-    """The full upsert equals a backfill whose range covers every day, apart from the stamp."""
-    full = marketing.run_daily_kpi_upsert(spark, sf001)
-    assert_same(full, marketing_sql.KPI_BACKFILL_SQL, sf001,
-                [c for c in full.columns if c != "updated_at"])
-    kept = full.filter("action = 'kept'").select("account_id", "date", "updated_at")
-    stored = spark.read.parquet(f"{sf001}/kpi_days.parquet").select("account_id", "date", "updated_at")
-    assert kept.subtract(stored).count() == 0
