@@ -206,6 +206,23 @@ def test_base_scores_match_brute_force(docs, no_docs):
     assert ngram_score.score_against_rest(no_docs).count() == 0
 
 
+def test_scores_use_every_pair_whatever_is_broadcast(docs):
+    split = [[w.lower() for w in WORD.findall(t or "")] + ["\n"] for _, t in DOCS]
+    stream = ["\n", *(w for words in split for w in words)]
+    seen, pairs = Counter(stream[1:]), Counter(zip(stream, stream[1:]))
+    total = len(stream) - 1 + 0.5 * (len(seen) + 1)
+    level = {1: 1, 2: 2, 3: 3, 4: 20**0.5, 5: 20**0.5, 6: 42**0.5, 7: 42**0.5}
+    want = {}
+    for (i, _), words in zip(DOCS, split):
+        want[i] = sum(np.log10(0.6 * min(1, level.get(pairs[a, b], pairs[a, b]) / seen[a]) + 0.4 * (seen[b] + 0.5) / total)
+                      for a, b in zip(["\n", *words], words))
+    texts = docs.select("doc_id", "text")
+    for entries, size in ((4_000_000, 1 << 27), (40, 1 << 27), (40, 2000)):
+        scored = ngram_score.score_texts(texts, ngram_score.fit_language_model(texts, entries), size).collect()
+        assert len(scored) == len(DOCS) and all(r.n_known == r.n_tokens for r in scored)
+        assert {r.doc_id: r.score for r in scored} == pytest.approx(want, rel=0.02)
+
+
 def test_perspectives(spark):
     # Made-up dialogue turns.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello <|end|>"), (1, 2, "bob", "Hello <|end|>"),
