@@ -7,6 +7,10 @@ document passage becomes a candidate for an item by its cosine there, lowered by
 the weight of its words that no item has. A passage where such words outweigh the
 rest is passed over without being projected.
 
+The latent space blurs rare words and short items, so places that share a few of
+an item's rarest words are candidates too. Text that holds enough of an item to
+be a paraphrase cannot lack them, so no copy depends on its cosine.
+
 Candidates are settled word by word: the longest common subsequence of the item
 and the text around the passage must hold most of the item, or, for a
 paraphrase, a good part of it and nearly all of the item's answer.
@@ -34,6 +38,8 @@ ITEMS_AT_ONCE = 5000
 RANK = 256
 CANDIDATE_COSINE = 0.6
 COPIED, PARAPHRASED, ANSWERED = 0.8, 0.6, 0.8
+#: Rare words of an item that make a place in a text a candidate.
+RARE_SHARED = 3
 
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
@@ -118,6 +124,45 @@ def common_subsequence(item: list[int], text: list[int]) -> int:
     return len(item) - row.bit_count()
 
 
+def _rare_words(texts: list[np.ndarray], weights: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Words of each item of which every paraphrase has some.
+
+    A paraphrase lacks at most n - need of an item's n words, so it has at least
+    ``shared`` of any n - need + shared of them; the rarest are taken. Returns
+    where each vocabulary word's items begin in the list of items (one more
+    entry for unknown words), that list, and ``shared`` of each item.
+    """
+    words, owners, shared = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], np.ones(len(texts), np.int64)
+    for i, text in enumerate(texts):
+        need = int(np.ceil(PARAPHRASED * len(text) - 1e-9))
+        shared[i] = max(1, min(RARE_SHARED, need))
+        order = np.argsort(-weights[(text >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)], kind="stable")
+        words.append(np.searchsorted(vocabulary, np.unique(text[order[: len(text) - need + shared[i]]])))
+        owners.append(np.full(len(words[-1]), i))
+    word, owner = np.concatenate(words), np.concatenate(owners)
+    order = np.argsort(word, kind="stable")
+    return np.searchsorted(word[order], np.arange(len(vocabulary) + 2)), owner[order], shared
+
+
+def _rare_places(at: np.ndarray, first: np.ndarray, rare: tuple[np.ndarray, ...], reach: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Text, item and word position wherever enough rare words of an item follow within its reach."""
+    begin, owners, shared = rare
+    number = np.diff(begin)[at]
+    hits = np.flatnonzero(number)
+    number = number[hits]
+    word = np.repeat(hits, number)
+    owner = owners[np.repeat(begin[at[hits]] - (np.cumsum(number) - number), number) + np.arange(len(word))]
+    order = np.argsort(owner, kind="stable")
+    word, owner = word[order], owner[order]
+    last = np.arange(len(word)) + shared[owner] - 1
+    inside = np.flatnonzero(last < len(word))
+    last = last[inside]
+    text = np.searchsorted(first, word, "right") - 1
+    near = (owner[last] == owner[inside]) & (text[last] == text[inside]) & (word[last] - word[inside] < reach[owner[inside]])
+    inside = inside[near]
+    return zip(text[inside].tolist(), owner[inside].tolist(), word[inside].tolist())
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document and a benchmark item whose text it holds, as a copy or a paraphrase.
 
@@ -170,10 +215,12 @@ def _find_block(docs: DataFrame, items: list[dict], weights: np.ndarray) -> Data
         own = _normal_words(pa.array([row["answer"]], pa.string()))[1].tolist()
         answers.append(own or text[-max(1, len(text) // 4):])
     ids = [x["item_id"] for x in items]
-    shared = spark.sparkContext.broadcast((vocabulary, vectors, queries, item, texts, answers, ids, weights))
+    rare = _rare_words([hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:])], weights, vocabulary)
+    shared = spark.sparkContext.broadcast((vocabulary, vectors, queries, item, texts, answers, ids, weights, rare))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, vectors, queries, item, texts, answers, ids, weights = shared.value
+        vocabulary, vectors, queries, item, texts, answers, ids, weights, rare = shared.value
+        reach = np.array([len(x) + PASSAGE for x in texts])
         for piece in pieces(batches):
             words, hashes = _normal_words(piece.column("text"))
             text, start, end = _passages(words.counts)
@@ -184,16 +231,21 @@ def _find_block(docs: DataFrame, items: list[dict], weights: np.ndarray) -> Data
             known_share = (some[end] - some[start]) / np.maximum(every[end] - every[start], 1e-9)
             near = np.flatnonzero(known_share >= CANDIDATE_COSINE**2)
             at = np.append(np.where(known, at, len(vocabulary)), len(vocabulary))
+
+            def project(chosen: np.ndarray) -> np.ndarray:
+                span = start[chosen][:, None] + np.arange(PASSAGE)
+                terms = np.where(span < end[chosen][:, None], at[np.minimum(span, len(at) - 1)], len(vocabulary))
+                latent = vectors[terms].sum(axis=1)
+                return latent * (np.sqrt(known_share[chosen]) / np.maximum(np.linalg.norm(latent, axis=1), 1e-9))[:, None]
+
             best: dict[tuple[int, int], list[tuple[float, int]]] = {}
             for low in range(0, len(near), 1024):
                 some_near = near[low : low + 1024]
-                span = start[some_near][:, None] + np.arange(PASSAGE)
-                terms = np.where(span < end[some_near][:, None], at[np.minimum(span, len(at) - 1)], len(vocabulary))
-                latent = vectors[terms].sum(axis=1)
-                latent *= (np.sqrt(known_share[some_near]) / np.maximum(np.linalg.norm(latent, axis=1), 1e-9))[:, None]
-                cosine = latent @ queries.T
+                cosine = project(some_near) @ queries.T
                 for i, j in zip(*divmod(np.flatnonzero(cosine >= CANDIDATE_COSINE), cosine.shape[1])):
                     best.setdefault((int(text[some_near[i]]), int(item[j])), []).append((float(cosine[i, j]), int(start[some_near[i]])))
+            for doc, which, place in _rare_places(at[:-1], words.first, rare, reach):
+                best.setdefault((doc, which), []).append((-1.0, place))
             rows = []
             for (doc, which), hits in best.items():
                 goal, answer = texts[which], answers[which]
@@ -205,7 +257,11 @@ def _find_block(docs: DataFrame, items: list[dict], weights: np.ndarray) -> Data
                     if overlap >= PARAPHRASED:
                         result = max(result, (overlap, common_subsequence(answer, around) / len(answer)))
                 if result[0] >= COPIED or result[0] >= PARAPHRASED and result[1] >= ANSWERED:
-                    rows.append((doc, ids[which], max(hits)[0], *result))
+                    cosine, place = max(hits)
+                    if cosine < 0:
+                        around = np.flatnonzero((text == doc) & (end > place - len(goal)) & (start < place + len(goal)))
+                        cosine = float((project(around) @ queries[item == which].T).max())
+                    rows.append((doc, ids[which], cosine, *result))
             doc, *values = zip(*rows) if rows else [()] * 5
             doc = pa.array(doc, pa.int64())
             yield pa.RecordBatch.from_arrays(

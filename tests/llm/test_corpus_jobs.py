@@ -162,6 +162,29 @@ def test_leaks_are_found_and_others_left(spark, docs, no_docs):
     assert decontamination.find_leaks(no_docs, items).count() == decontamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_short_paraphrases_are_found_at_every_offset(spark):
+    # Made-up items whose copies have five words replaced, the last quarter intact.
+    items, rows = [], []
+    for n in range(15, 21):
+        words = text(n).split()
+        items.append((n, " ".join(words)))
+        for shift in range(8):
+            words[2:12:2] = [f"other{n}-{shift}-{i}" for i in range(5)]
+            rows.append((100 * n + shift, " ".join([*text(20 + shift).split(), *words, text(30)])))
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                                       spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i // 100) for i, _ in rows}
+
+
+def test_whole_copies_are_found_among_many_items(spark):
+    words = [f"v{i}" for i in range(8000)]
+    items = [(i, " ".join(RNG.choice(words, 15 + i % 40))) for i in range(600)]
+    rows = [(i, " ".join([*RNG.choice(words, 20 + i % 7), t, *RNG.choice(words, 25)])) for i, t in items]
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                                       spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i, _ in items]
+
+
 def test_common_subsequence():
     assert decontamination.common_subsequence([1, 2, 3, 4], [9, 1, 3, 9, 4, 2]) == 3
     assert decontamination.common_subsequence([1, 1, 1], [1, 1]) == 2
