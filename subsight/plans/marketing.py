@@ -14,8 +14,9 @@ Run dates are explicit parameters; nothing reads the wall clock except the
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subsight.functions.dates import as_date, previous_week, week_start
@@ -24,7 +25,7 @@ from subsight.functions.text import norm
 from subsight.operators.dedup import keep_last
 from subsight.operators.merge import merge_changes, upsert, upsert_cells
 from subsight import session
-from subsight.sources.analytics import fetch_status, latest_responses, report_rows, report_totals
+from subsight.sources.analytics import REQUEST, fetch_status, is_success, latest_responses, report_rows, report_totals
 from subsight.sources.sinks import write_table
 from subsight.streaming.state import VersionedTable
 from subsight.tables import read_table
@@ -107,20 +108,13 @@ def site_totals(responses: DataFrame) -> DataFrame:
 DAILY_REPORTS = ("acquisition", "traffic", "traffic_totals")
 
 
-def daily_kpi(responses: DataFrame) -> DataFrame:
-    """One seven-measure KPI row per account and day; a source without the day gives 0.
+def kpi_sums(responses: DataFrame, keys: Sequence[str] = ("account_id", "date_from")) -> DataFrame:
+    """Per ``keys``, the sums behind the seven measures, from usable responses of the daily reports.
 
-    One pass: the usable response of every daily request (acquisition,
-    traffic, traffic totals) is found once, its data rows are exploded (an
-    empty response still yields its day), and a single aggregation per
-    (account, day) takes the organic and total sums of both splits and the
-    totals. The measures are the same as :func:`install_split`,
-    :func:`visitor_split` and :func:`site_totals`.
+    Their data rows are exploded (an empty response still yields its key) and
+    aggregated once. Sums of several keys can be added up, see :func:`add_kpi_sums`.
     """
-    daily = responses.filter(F.col("report").isin(*DAILY_REPORTS))
-    latest = latest_responses(daily)
-    rows = latest.select("report", "account_id", F.col("date_from").alias("date"), "body.totals",
-                         F.posexplode_outer("body.data").alias("row_index", "e"))
+    rows = responses.select("report", *keys, "body.totals", F.posexplode_outer("body.data").alias("row_index", "e"))
     report = F.col("report")
     value = F.get(F.col("e.metrics"), 0).cast(EXACT)
     publisher = F.get(F.col("e.dimensions.name"), 0)
@@ -130,24 +124,66 @@ def daily_kpi(responses: DataFrame) -> DataFrame:
     ym_org = trf & F.coalesce(source.isin(*ORGANIC_SOURCES), F.lit(False))
     # A response's totals count once, whatever its number of data rows.
     totals = (report == "traffic_totals") & (F.coalesce("row_index", F.lit(0)) == 0)
-
-    sums = rows.groupBy("account_id", "date").agg(
+    return rows.groupBy(*keys).agg(
         F.sum(F.when(app_org, value)).alias("_app_org"), F.sum(F.when(acq, value)).alias("_app_all"),
         F.sum(F.when(ym_org, value)).alias("_ym_org"), F.sum(F.when(trf, value)).alias("_ym_all"),
         *_app_sums(*(F.when(totals, F.coalesce(F.get(F.col("totals"), i), F.lit(0.0))) for i in range(4))))
 
-    def rounded(c, scale=0):
-        return F.bround(F.coalesce(c, F.lit(0)).cast(EXACT), scale)
+
+def add_kpi_sums(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of :func:`kpi_sums` added up by other ``keys``."""
+    return sums.groupBy(*keys).agg(*((F.max if c in ("_vod", "_simple") else F.sum)(c).alias(c) for c in sums.columns if c.startswith("_")))
+
+
+def kpi_measures() -> list[Column]:
+    """The seven measures as columns over :func:`kpi_sums`."""
+    def rounded(c):
+        return F.bround(F.coalesce(c, F.lit(0)).cast(EXACT), 0).cast("long")
 
     z = F.lit(0)
-    return sums.select(
-        "account_id", "date",
-        rounded(F.col("_app_org")).cast("long").alias("app_organic"),
-        rounded(F.coalesce(F.col("_app_all"), z) - F.coalesce(F.col("_app_org"), z)).cast("long").alias("app_non_organic"),
-        rounded(F.col("_ym_org")).cast("long").alias("ym_organic"),
-        rounded(F.coalesce(F.col("_ym_all"), z) - F.coalesce(F.col("_ym_org"), z)).cast("long").alias("ym_non_organic"),
+    return [
+        rounded(F.col("_app_org")).alias("app_organic"),
+        rounded(F.coalesce(F.col("_app_all"), z) - F.coalesce(F.col("_app_org"), z)).alias("app_non_organic"),
+        rounded(F.col("_ym_org")).alias("ym_organic"),
+        rounded(F.coalesce(F.col("_ym_all"), z) - F.coalesce(F.col("_ym_org"), z)).alias("ym_non_organic"),
         *_site_measures(),
-    )
+    ]
+
+
+def daily_kpi(responses: DataFrame) -> DataFrame:
+    """One seven-measure KPI row per account and day; a source without the day gives 0.
+
+    One pass: the usable response of every daily request (acquisition,
+    traffic, traffic totals) is found once, and a single aggregation per
+    (account, day) gives all measures. They are the same as those of
+    :func:`install_split`, :func:`visitor_split` and :func:`site_totals`.
+    """
+    latest = latest_responses(responses.filter(F.col("report").isin(*DAILY_REPORTS)))
+    return kpi_sums(latest).select("account_id", F.col("date_from").alias("date"), *kpi_measures())
+
+
+def kpi_history(responses: DataFrame) -> DataFrame:
+    """The KPI rows as they were known at any time: each account and day with the spans in which its figures stood.
+
+    A successful fetch of a request is valid from its fetched_at until that of
+    the next one. At every moment at which one of a day's reports changed, the
+    fetches valid then give the figures; moments that changed nothing are
+    dropped. ``known_to`` is null in the rows that still hold, which equal
+    :func:`daily_kpi`.
+    """
+    fetched = responses.filter(F.col("report").isin(*DAILY_REPORTS) & is_success()).withColumn("valid_to", F.lead("fetched_at").over(
+        Window.partitionBy(*REQUEST).orderBy("fetched_at", "response_id")))
+    day = ["account_id", "date_from"]
+    # Of two fetches at one moment the later response counts; the other was never valid.
+    valid = kpi_sums(fetched.where("valid_to IS NULL OR valid_to > fetched_at"), [*day, "fetched_at", "valid_to", "response_id"])
+    valid = session.materialize(valid, "kpi_fetches")
+    moments = valid.select(*day, F.col("fetched_at").alias("known_from")).distinct()
+    known = moments.join(valid, day).where("fetched_at <= known_from AND (valid_to IS NULL OR known_from < valid_to)")
+    rows = add_kpi_sums(known, [*day, "known_from"]).select("account_id", F.col("date_from").alias("date"), "known_from", *kpi_measures())
+    in_time = Window.partitionBy("account_id", "date").orderBy("known_from")
+    figures = F.struct(*KPI_MEASURES)
+    changed = rows.withColumn("_before", F.lag(figures).over(in_time)).where(F.col("_before").isNull() | (F.col("_before") != figures))
+    return changed.select("account_id", "date", "known_from", F.lead("known_from").over(in_time).alias("known_to"), *KPI_MEASURES)
 
 
 def kpi_ratios(kpi: DataFrame, cells: DataFrame, numerator: str = "row_11",
@@ -251,6 +287,10 @@ def run_daily_kpi(spark: SparkSession, root: str) -> DataFrame:
     return daily_kpi(_responses(spark, root))
 
 
+def run_kpi_history(spark: SparkSession, root: str) -> DataFrame:
+    return kpi_history(_responses(spark, root))
+
+
 def run_kpi_ratios(spark: SparkSession, root: str) -> DataFrame:
     return kpi_ratios(daily_kpi(_responses(spark, root)), read_table(spark, root, "metric_cells"))
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 import pytest
 
 from subsight.plans import (
-    cohorts, conversions, conversions_sql, marketing, marketing_sql, payments, payments_sql, reconciliation, store,
+    cohorts, conversions, conversions_sql, marketing, marketing_sql, payers, payments, payments_sql, reconciliation, report_book,
+    store, subscribers,
 )
 from subsight.sources import analytics, exports, exports_sql, notes
 from subsight.sources import store as store_source
@@ -29,6 +30,9 @@ CASES = [
         "attribution_coverage", "exclusion_impact"]),
     (notes, conversions_sql, ["exclusion_pairs"]),
     (cohorts, cohorts, ["tracker_cohort_value"]),
+    (report_book, report_book, ["tracker_report_book"]),
+    (subscribers, subscribers, ["subscription_breaks", "subscriber_movement"]),
+    (payers, payers, ["revenue_subtotals", "monthly_payer_overlap", "payer_identities"]),
     (reconciliation, reconciliation, ["payment_store_reconciliation"]),
     (payments, payments_sql, [
         "install_attribution_map", "payment_quality_report", "duplicate_payments", "late_payments",
