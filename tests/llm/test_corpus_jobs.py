@@ -11,9 +11,10 @@ import pyarrow as pa
 import pytest
 
 from subsight.llm import (
-    components, decontamination, mixing, near_duplicates, ngram_score, perspectives, quality_classifier, quality_rules,
+    decontamination, mixing, near_duplicates, ngram_score, perspectives, quality_classifier, quality_rules,
     repeated_spans, token_blocks, url_filter,
 )
+from subsight.operators import components
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 RNG = np.random.default_rng(3)
