@@ -26,13 +26,16 @@ def _star(links: DataFrame, keep_larger: bool) -> DataFrame:
     return out.where("a <> b").distinct()
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether each node has one link, to a node that has none."""
+    ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into")),
+                                          F.struct(F.col("b").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("into")))).alias("end"))
+    return ends.groupBy("end.node").agg(F.sum("end.out").alias("out"), F.max("end.into").alias("into")).where("out > 1 OR out = into").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of ``links`` (a, b) but the roots; a root is the smallest node it is linked with."""
-    state = None
-    links = materialize(links.where("a <> b").select("a", "b"), "links")
-    while True:
+    links = materialize(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), "links")
+    while not _settled(links):
         links = materialize(_star(_star(links, True), False), "links")
-        seen = links.agg(F.count("*"), F.sum(F.hash("a", "b").cast("long"))).first()
-        if seen == state:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        state = seen
+    return links.select(F.col("a").alias("node"), F.col("b").alias("root"))

@@ -1,33 +1,30 @@
 """Distinct counts for very large histories.
 
-``approx_distinct`` estimates the distinct values of a column per group with a
-HyperLogLog++ sketch, which Spark builds per partition and merges, so no group
-is ever gathered in one place. Groups whose estimate is small are then counted
-exactly - only their rows take the second pass - which makes every group of at
-most ``exact_up_to`` values exact: at that size the sketch's error is far below
-the margin used to pick the groups.
+``approx_distinct`` summarises the distinct values of a column per group in a
+theta sketch, which Spark builds per partition and merges, so no group is ever
+gathered in one place. A sketch keeps up to ``2**size`` hashed values; a group
+with fewer is counted exactly, in the same single pass over the rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Relative standard deviation of the sketch: about 4% error at two sigma.
-RSD = 0.02
+#: Estimates beyond 8,192 values have a standard error of 1.1 %.
+SKETCH_SIZE = 13
 
 
-def approx_distinct(rows: DataFrame, keys: Sequence[str], column: str, out: str = "estimate",
-                    rsd: float = RSD, exact_up_to: int = 100, margin: float = 1.5,
+def distinct_sketch(column: str, size: int = SKETCH_SIZE) -> Column:
+    """Aggregate: a theta sketch of the column's distinct non-null values."""
+    # Sketches pass over empty texts, which are values like any other here.
+    return F.theta_sketch_agg(F.concat(F.lit("="), F.col(column).cast("string")), size)
+
+
+def approx_distinct(rows: DataFrame, keys: Sequence[str], column: str, out: str = "estimate", size: int = SKETCH_SIZE,
                     extra_aggs: Sequence = ()) -> DataFrame:
     """Per group: an estimate of distinct non-null ``column`` values (exact for small groups)."""
-    keys = list(keys)
-    est = rows.groupBy(*keys).agg(F.approx_count_distinct(column, rsd).alias("_est"), *extra_aggs)
-    small = est.filter(F.col("_est") <= F.lit(int(exact_up_to * margin))).select(*keys)
-    exact = (rows.join(small, keys, "left_semi")
-             .groupBy(*keys).agg(F.count_distinct(column).alias("_exact")))
-    j = est.join(exact, keys, "left")
-    value = F.coalesce(F.col("_exact"), F.col("_est")).cast("double")
-    return j.withColumn(out, value).drop("_est", "_exact")
+    counted = rows.groupBy(*keys).agg(distinct_sketch(column, size).alias("_sketch"), *extra_aggs)
+    return counted.withColumn(out, F.theta_sketch_estimate("_sketch").cast("double")).drop("_sketch")

@@ -236,11 +236,16 @@ def weekly_tracker_repeats(staged: DataFrame, installs: DataFrame) -> DataFrame:
 
 
 def weekly_repeat_details(staged: DataFrame, installs: DataFrame) -> DataFrame:
-    """Every renewal row (one per matching install row) with the number of such rows in its ISO week."""
-    rows = with_iso_week(attribute_all(staged.filter(F.col("stage") == "repeat"), installs)
-                         .filter(F.col("paid_at").isNotNull()))
+    """Every renewal row (one per matching install row) with the number of such rows in its ISO week.
+
+    The attributed renewals are written once, then read for the weekly numbers
+    and for the rows.
+    """
+    rows = session.materialize(with_iso_week(attribute_all(staged.filter(F.col("stage") == "repeat"), installs)
+                                             .filter(F.col("paid_at").isNotNull())), "renewals")
     per_week = rows.groupBy("iso_year", "iso_week").agg(F.sum("copies").cast("long").alias("week_rows"))
-    out = expand_copies(rows.join(per_week, ["iso_year", "iso_week"]))
+    # The calendar bounds the number of weeks.
+    out = expand_copies(rows.join(F.broadcast(per_week), ["iso_year", "iso_week"]))
     return out.select("payment_id", "email", "device_id", "tracker", "amount", "paid_at",
                       "iso_year", "iso_week", "week_rows")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from subsight import session
 from subsight.operators.attribution import attribute_first
 from subsight.operators.components import components
+from subsight.operators.distinct import distinct_sketch
 from subsight.plans.conversions import MONEY, successful_payments, with_month
 from subsight.plans.conversions_sql import EXCLUSION_PAIRS_SQL, PAYMENT_STAGES_SQL
 from subsight.sources.notes import exclusion_pairs
@@ -93,7 +94,7 @@ def payer_summaries(paid: DataFrame, size: int = SUMMARY_SIZE) -> DataFrame:
     without the payments.
     """
     month = F.make_date("year", "month", F.lit(1))
-    return paid.groupBy("tracker", month.alias("month")).agg(F.theta_sketch_agg("email", size).alias("payers"))
+    return paid.groupBy("tracker", month.alias("month")).agg(distinct_sketch("email", size).alias("payers"))
 
 
 def monthly_payer_overlap(summaries: DataFrame, size: int = SUMMARY_SIZE) -> DataFrame:
