@@ -101,8 +101,8 @@ def similarity(left: pa.Array, right: pa.Array) -> np.ndarray:
 
 
 def text_key(column: str = "text") -> Column:
-    """Identity of a text: rows with equal texts are one node of the graph. A null text is an empty one."""
-    return F.xxhash64(F.coalesce(column, F.lit("")))
+    """Identity of a text: rows with equal texts are one node of the graph, as are all without a word."""
+    return F.xxhash64(F.when(F.btrim(column, F.lit("\t\n\x0b\f\r ")) == "", "").otherwise(F.coalesce(column, F.lit(""))))
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -150,7 +150,8 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     links = linked(members.select("node", F.col("leader").alias("other")))
     # Members that their buckets' leaders left outside the largest group there meet everyone of another group.
-    placed = materialize(members.select("bucket", "node").join(components(links), "node", "left").select(
+    roots = components(links)
+    placed = materialize(members.select("bucket", "node").join(roots, "node", "left").select(
         "bucket", "node", F.coalesce("root", "node").alias("root")), "placed")
     largest = (placed.groupBy("bucket", "root").count().groupBy("bucket")
                .agg(F.count("*").alias("groups"), F.max_by("root", F.struct("count", "root")).alias("main")).where("groups > 1"))
@@ -177,7 +178,8 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     more = linked(split.join(strays, "bucket").where(
         f"root <> other_root AND (root = main OR node < other) AND {differing} <= {expected + 4 * expected**0.5} "
         "AND array_min(array_intersect(buckets, other_buckets)) = bucket").select("node", "other"))
-    roots = components(links.union(more))
+    if not more.isEmpty():
+        roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
     rows = materialize(docs.select("doc_id", "text_key").join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
                        .select("doc_id", "text_key", F.coalesce("root", "text_key").alias("root")), "grouped")
     groups = rows.groupBy("root").agg(F.min("doc_id").alias("group_id"), F.count("*").alias("group_size"),
