@@ -21,8 +21,8 @@ from subsight.session import materialize
 from subsight.tables import read_table
 
 DIMENSIONS = ("source", "lang", "topic")
-#: Classes with a smaller share of the tokens are weighted together as one, which bounds the number of cells.
-SMALLEST_SHARE = 1e-4
+#: Classes with a smaller share of the tokens are raked together, which bounds the number of cells.
+SMALLEST_SHARE = 2e-3
 POOLED, MISSING = "(other)", "(none)"
 #: Topics are told apart by this many random splits of the vocabulary.
 TOPIC_SPLITS = 3
@@ -54,12 +54,6 @@ def with_topic(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(measure, f"{types}{', ' if types else ''}n_tokens long, topic string")
 
 
-def tempered_targets(tokens: dict[str, float], power: float = 0.7) -> dict[str, float]:
-    """Shares flattened by a power: small classes gain against large ones."""
-    raised = {k: v**power for k, v in tokens.items() if v > 0}
-    return {k: v / sum(raised.values()) for k, v in raised.items()}
-
-
 def rake(cells: pd.DataFrame, targets: dict[str, dict[str, float]], rounds: int = 500, tolerance: float = 1e-6) -> np.ndarray:
     """Weight of each cell (columns of ``targets`` and tokens) that meets every target share of weighted tokens.
 
@@ -85,28 +79,56 @@ def rake(cells: pd.DataFrame, targets: dict[str, dict[str, float]], rounds: int
     return weight
 
 
+def _classes(cells: DataFrame, targets: dict[str, dict[str, float]], power: float = 0.7) -> DataFrame:
+    """Every class with its target share, the name it is raked under, and its part in that.
+
+    Dimensions without ``targets`` aim at shares flattened by ``power``, so
+    small classes gain against large ones. A class is raked on its own if it is
+    large or has a target of its own, else together with the other small ones
+    of its dimension. ``part`` then corrects the common weight, so that each
+    small class gets its own target's share of it.
+    """
+    spark = cells.sparkSession
+    each = F.explode(F.array(*(F.struct(F.lit(c).alias("dimension"), F.col(c).alias("class")) for c in DIMENSIONS)))
+    tokens = cells.where("tokens > 0").select("tokens", each.alias("in")).groupBy("in.dimension", "in.class").agg(F.sum("tokens").alias("tokens"))
+    given = spark.createDataFrame([(c, name, float(share)) for c in DIMENSIONS for name, share in (targets.get(c) or {}).items()],
+                                  "dimension string, class string, given double")
+    own = F.col("dimension").isin([c for c in DIMENSIONS if targets.get(c)])
+    classes = materialize(tokens.join(given, ["dimension", "class"], "left").withColumn(
+        "goal", F.when(own, F.coalesce("given", F.lit(0.0))).otherwise(F.pow("tokens", F.lit(power)))), "classes")
+    sums = classes.groupBy("dimension").agg(F.sum("tokens").alias("all_tokens"), F.sum("goal").alias("all_goals"))
+    classes = classes.join(F.broadcast(sums), "dimension").select("dimension", "class", "tokens", F.try_divide("goal", "all_goals").alias("goal"), F.when(
+        F.col("given").isNotNull() | (F.col("tokens") >= SMALLEST_SHARE * F.col("all_tokens")), F.col("class")).otherwise(POOLED).alias("pool"))
+    pools = classes.groupBy("dimension", "pool").agg(F.sum("goal").alias("pool_goal"), F.sum("tokens").alias("pool_tokens"))
+    part = F.coalesce(F.try_divide(F.col("goal") * F.col("pool_tokens"), F.col("pool_goal") * F.col("tokens")), F.lit(0.0))
+    return materialize(classes.join(pools, ["dimension", "pool"]).withColumn("part", part), "class-targets")
+
+
 def cell_probabilities(measured: DataFrame, targets: dict[str, dict[str, float]] | None = None) -> DataFrame:
     """For every combination of classes in ``measured``, the probability with which to keep its documents.
 
-    Without ``targets`` each dimension aims at its own tempered shares.
+    Without ``targets`` each dimension aims at its own flattened shares.
     """
-    classes = [F.coalesce(F.col(c).cast("string"), F.lit(MISSING)).alias(c) for c in DIMENSIONS]
-    cells = materialize(measured.select(*classes, "n_tokens").groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens")), "cells")
-    total = cells.agg(F.sum("tokens")).first()[0] or 0
+    names = [F.coalesce(F.col(c).cast("string"), F.lit(MISSING)).alias(c) for c in DIMENSIONS]
+    cells = materialize(measured.select(*names, "n_tokens").groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens")), "cells")
+    classes = _classes(cells, targets or {})
     pooled = cells
     for c in DIMENSIONS:
-        large = cells.groupBy(c).agg(F.sum("tokens").alias("_n")).where(F.col("_n") >= SMALLEST_SHARE * total).select(
-            c, F.col(c).alias(f"_{c}"))
-        pooled = pooled.join(large, c, "left").withColumn(f"_{c}", F.coalesce(f"_{c}", F.lit(POOLED)))
+        pooled = pooled.join(classes.where(F.col("dimension") == c).select(
+            F.col("class").alias(c), F.col("pool").alias(f"_{c}"), F.col("part").alias(f"part_{c}")), c)
+    pooled = materialize(pooled, "pooled-cells")
     keys = [f"_{c}" for c in DIMENSIONS]
+    # At most 1 / SMALLEST_SHARE classes of a dimension are large; the caller names the others that are raked on their own.
     table = pooled.groupBy(*keys).agg(F.sum("tokens").alias("tokens")).toPandas()
-    goals = {f"_{c}": (targets or {}).get(c) or tempered_targets(table.groupby(f"_{c}")["tokens"].sum().to_dict()) for c in DIMENSIONS}
-    weight = rake(table, goals)
-    table["probability"] = weight / max(weight[table["tokens"] > 0].max(initial=0), 1e-300) if len(table) else weight
-    table.loc[table["tokens"] == 0, "probability"] = 0.0
-    rates = measured.sparkSession.createDataFrame(
-        table[[*keys, "probability"]], ", ".join(f"{k} string" for k in keys) + ", probability double")
-    return pooled.join(rates, keys).select(*DIMENSIONS, "probability")
+    goals: dict[str, dict[str, float]] = {key: {} for key in keys}
+    for row in classes.select("dimension", "pool", "pool_goal").distinct().collect():
+        goals[f"_{row['dimension']}"][row["pool"]] = row["pool_goal"] or 0.0
+    table["weight"] = rake(table, goals)
+    weights = measured.sparkSession.createDataFrame(table[[*keys, "weight"]], ", ".join(f"{k} string" for k in keys) + ", weight double")
+    weight = F.col("weight") * F.col("part_source") * F.col("part_lang") * F.col("part_topic")
+    rates = materialize(pooled.join(weights, keys).select(*DIMENSIONS, F.when(F.col("tokens") > 0, weight).otherwise(0.0).alias("weight")), "rates")
+    highest = rates.agg(F.max("weight")).first()[0] or 1.0
+    return rates.select(*DIMENSIONS, (F.col("weight") / highest).alias("probability"))
 
 
 def _decide(measured: DataFrame, rates: DataFrame, seed: int) -> DataFrame:
@@ -133,10 +155,15 @@ def mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, see
 
 
 def sample_mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, seed: int = 11) -> DataFrame:
-    """The documents of the mixed corpus, with all their columns."""
+    """The documents of the mixed corpus, with all their columns, whatever their names.
+
+    Nulls and texts without words are treated as by :func:`mix`. Rows that
+    repeat a doc_id stay or go together if they are in the same cell.
+    """
     measured = materialize(with_topic(docs.select("source", "lang", "text")).drop("text"), "measured")
-    chosen = _decide(with_topic(docs), cell_probabilities(measured, targets), seed).where("sampled")
-    return chosen.select(*(f"`{c}`" for c in docs.columns))
+    own = {c: f"_own_{c}" for c in docs.columns if c in ("n_tokens", "topic", "probability", "sampled")}
+    chosen = _decide(with_topic(docs.withColumnsRenamed(own)), cell_probabilities(measured, targets), seed).where("sampled")
+    return chosen.select(*(F.col(f"`{own.get(c, c)}`").alias(c) for c in docs.columns))
 
 
 def run_mixing(spark: SparkSession, folder: str) -> DataFrame:
