@@ -221,6 +221,7 @@ def _find_block(docs: DataFrame, items: list[dict], weights: np.ndarray) -> Data
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, vectors, queries, item, texts, answers, ids, weights, rare = shared.value
         reach = np.array([len(x) + PASSAGE for x in texts])
+        terms = [np.searchsorted(vocabulary, np.array(x, np.uint64)) for x in texts]
         for piece in pieces(batches):
             words, hashes = _normal_words(piece.column("text"))
             text, start, end = _passages(words.counts)
@@ -246,16 +247,24 @@ def _find_block(docs: DataFrame, items: list[dict], weights: np.ndarray) -> Data
                     best.setdefault((int(text[some_near[i]]), int(item[j])), []).append((float(cosine[i, j]), int(start[some_near[i]])))
             for doc, which, place in _rare_places(at[:-1], words.first, rare, reach):
                 best.setdefault((doc, which), []).append((-1.0, place))
-            rows = []
+            rows, belongs = [], np.zeros(len(vocabulary) + 1, bool)
             for (doc, which), hits in best.items():
                 goal, answer = texts[which], answers[which]
                 result = (0.0, 0.0)
-                for place in {x[1] for x in hits}:
-                    low = max(int(words.first[doc]), place - len(goal))
-                    around = hashes[low : min(int(words.first[doc + 1]), place + PASSAGE + len(goal))].tolist()
-                    overlap = common_subsequence(goal, around) / len(goal)
+                place = np.unique([x[1] for x in hits])
+                low = np.maximum(place - len(goal), words.first[doc])
+                high = np.minimum(place + PASSAGE + len(goal), words.first[doc + 1])
+                # Only the item's own words can be common to both, so a stretch with too few of them is no copy.
+                belongs[terms[which]] = True
+                own = belongs[at[low[0] : high[-1]]]
+                belongs[terms[which]] = False
+                total = np.concatenate([[0], np.cumsum(own)])
+                enough = total[high - low[0]] - total[low - low[0]] >= PARAPHRASED * len(goal) - 1e-9
+                for a, b in zip(low[enough].tolist(), high[enough].tolist()):
+                    around = hashes[a:b]
+                    overlap = common_subsequence(goal, around[own[a - low[0] : b - low[0]]].tolist()) / len(goal)
                     if overlap >= PARAPHRASED:
-                        result = max(result, (overlap, common_subsequence(answer, around) / len(answer)))
+                        result = max(result, (overlap, common_subsequence(answer, around.tolist()) / len(answer)))
                 if result[0] >= COPIED or result[0] >= PARAPHRASED and result[1] >= ANSWERED:
                     cosine, place = max(hits)
                     if cosine < 0:
