@@ -112,7 +112,7 @@ def test_near_duplicates(docs, no_docs):
     groups = {r.doc_id: r for r in near_duplicates.near_duplicate_groups(docs).where("doc_id IS NOT NULL").collect()}
     assert groups[1].group_id == groups[2].group_id == groups[3].group_id == 1
     assert groups[1].kept and not groups[2].kept and not groups[3].kept
-    assert groups[4].group_id == groups[5].group_id == 4
+    assert groups[4].group_id == groups[5].group_id == groups[6].group_id == 4
     assert groups[12].group_size == 1 and groups[12].kept
     left = near_duplicates.drop_near_duplicates(docs)
     assert left.columns == docs.columns and left.where("doc_id IN (1, 2, 3) OR doc_id IS NULL").count() == 1
@@ -205,6 +205,24 @@ def test_mix_meets_targets(spark, docs, no_docs):
     assert mixing.mix(no_docs).count() == mixing.sample_mix(no_docs).count() == 0
 
 
+def test_mix_meets_targets_and_keeps_rare_sources(spark):
+    words = " ".join(VOCABULARY[:50])
+    sources = ["big"] * 6000 + ["small"] * 1500 + [f"tail{i % 40}" for i in range(400)] + ["rare"] * 3
+    table = spark.createDataFrame([(i, words, "en", s, "own") for i, s in enumerate(sources)],
+                                  "doc_id long, text string, lang string, source string, sampled string")
+    targets = {"source": {"big": 0.5, "small": 0.5}}
+    kept = Counter(r.source for r in mixing.sample_mix(table, targets).collect())
+    assert set(kept) == {"big", "small"} and abs(kept["big"] - kept["small"]) < 200 and kept["small"] == 1500
+    rates = {r.source: r.probability for r in mixing.mix(table, {"source": {"big": 0.5, "rare": 0.5}}).select("source", "probability").distinct().collect()}
+    assert rates["rare"] == 1.0 and rates["big"] == pytest.approx(3 / 6000) and rates["small"] == 0.0
+    rates = {r.source: r.probability for r in mixing.mix(table).select("source", "probability").distinct().collect()}
+    counts = Counter(sources)
+    for source, rate in rates.items():
+        assert rate == pytest.approx((counts[source] / counts["rare"]) ** -0.3, rel=1e-6)
+    kept = mixing.sample_mix(table)
+    assert kept.columns == table.columns and {r.sampled for r in kept.select("sampled").distinct().collect()} == {"own"}
+
+
 def test_classifier_separates_unseen_texts(spark, no_docs):
     rows = [(i, text(40) if i % 2 else "bad" + " | ".join(text(40).split()), i % 2) for i in range(200)]
     table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
