@@ -76,7 +76,7 @@ def _sum_equal(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nda
     return keys[first], np.add.reduceat(counts, first) if len(first) else counts[:0]
 
 
-def _accumulate(parts: Iterator[np.ndarray], limit: int = 6_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _accumulate(parts: Iterator[np.ndarray], limit: int = 2_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Counts of the values in ``parts``, added up for as many parts as stay under ``limit`` distinct values."""
     keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
     for part in parts:
@@ -221,13 +221,18 @@ def score_texts(docs: DataFrame, model: LanguageModel, pass_bytes: int = PASS_BY
             for piece in pieces(batches):
                 stream, sizes = _tokens(piece.column("text"))
                 first = np.cumsum(sizes) - sizes
+                # Texts repeat their words and pairs: each different one is looked up once.
+                different, place = np.unique(stream, return_inverse=True)
+                count_of = counts[_find(words, different)][place]
+                context_of = np.concatenate([counts[_find(words, np.array([_END]))], count_of[:-1]])
                 pairs = _pairs(stream)
                 part = pairs >> np.uint64(64 - slice_bits)
                 here = np.flatnonzero((part >= low) & (part < high))
-                pair = _pair_counts(pairs[here], slice_bits, low, slice_start, bits)
+                different, place = np.unique(pairs[here], return_inverse=True)
+                pair = _pair_counts(different, slice_bits, low, slice_start, bits)[place]
                 found, pair = here[pair > 0], pair[pair > 0]
                 previous = np.concatenate([[_END], stream[:-1]])[found]
-                count, context = counts[_find(words, stream[found])], counts[_find(words, previous)]
+                count, context = count_of[found], context_of[found]
                 held = (count > 0) & (context > 0)
                 chance = (count[held] + 0.5) / 10**z
                 gain = np.log10(PAIR_WEIGHT * np.minimum(1.0, pair[held] / context[held]) / ((1 - PAIR_WEIGHT) * chance) + 1)
@@ -240,15 +245,13 @@ def score_texts(docs: DataFrame, model: LanguageModel, pass_bytes: int = PASS_BY
                         [pa.array(stream[found[left]].view(np.int64)), pa.array(count[left]), pa.array(previous[left].view(np.int64)),
                          pa.array(context[left]), pa.array(pair[left])], ["word", "count", "previous", "context", "pair"]))
                 if low == 0:
-                    at = _find(words, stream)
-                    base = np.log10(counts[at] + 0.5) - z
-                    rare = np.flatnonzero(at < 0) if not complete else np.zeros(0, np.int64)
-                    after = np.concatenate([_find(words, np.array([_END])), at[:-1]]) >= 0
+                    base = np.log10(count_of + 0.5) - z
+                    rare = np.flatnonzero(count_of == 0) if not complete else np.zeros(0, np.int64)
                     row |= {c: piece.column(c) for c in kept}
                     row |= {"n_tokens": pa.array(sizes.astype(np.int64)),
-                            "held": pa.array(np.add.reduceat(at >= 0, first, dtype=np.int64)),
+                            "held": pa.array(np.add.reduceat(count_of > 0, first, dtype=np.int64)),
                             "held_base": pa.array(np.add.reduceat(base, first)),
-                            "held_score": pa.array(np.add.reduceat(base + back_off * after, first)),
+                            "held_score": pa.array(np.add.reduceat(base + back_off * (context_of > 0), first)),
                             "rare": pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, np.append(first, len(stream))), pa.int32()),
                                                              pa.array(stream[rare].view(np.int64)))}
                 yield pa.RecordBatch.from_pydict(row)
