@@ -256,15 +256,24 @@ def _find_block(docs: DataFrame, items: list[dict], weights: np.ndarray) -> Data
                 high = np.minimum(place + PASSAGE + len(goal), words.first[doc + 1])
                 # Only the item's own words can be common to both, so a stretch with too few of them is no copy.
                 belongs[terms[which]] = True
-                own = belongs[at[low[0] : high[-1]]]
+                base = int(low[0])
+                own = belongs[at[base : high[-1]]]
                 belongs[terms[which]] = False
                 total = np.concatenate([[0], np.cumsum(own)])
-                enough = total[high - low[0]] - total[low - low[0]] >= PARAPHRASED * len(goal) - 1e-9
-                for a, b in zip(low[enough].tolist(), high[enough].tolist()):
-                    around = hashes[a:b]
-                    overlap = common_subsequence(goal, around[own[a - low[0] : b - low[0]]].tolist()) / len(goal)
-                    if overlap >= PARAPHRASED:
-                        result = max(result, (overlap, common_subsequence(answer, around.tolist()) / len(answer)))
+                enough = total[high - base] - total[low - base] >= PARAPHRASED * len(goal) - 1e-9
+                low, high = low[enough].tolist(), high[enough].tolist()
+                # No stretch has more in common with the item than all of a run of them together, so runs are halved only if they may hold it.
+                runs = [(0, len(low))] if low else []
+                while runs:
+                    i, j = runs.pop()
+                    a, b = low[i], high[j - 1]
+                    overlap = common_subsequence(goal, hashes[a:b][own[a - base : b - base]].tolist()) / len(goal)
+                    if overlap < max(PARAPHRASED, result[0]):
+                        continue
+                    if j - i > 1:
+                        runs += [((i + j) // 2, j), (i, (i + j) // 2)]
+                    else:
+                        result = max(result, (overlap, common_subsequence(answer, hashes[a:b].tolist()) / len(answer)))
                 if result[0] >= COPIED or result[0] >= PARAPHRASED and result[1] >= ANSWERED:
                     cosine, place = max(hits)
                     if cosine < 0:
