@@ -236,8 +236,11 @@ def _find_block(docs: DataFrame, items: list[dict], weights: np.ndarray) -> Data
             def project(chosen: np.ndarray) -> np.ndarray:
                 span = start[chosen][:, None] + np.arange(PASSAGE)
                 terms = np.where(span < end[chosen][:, None], at[np.minimum(span, len(at) - 1)], len(vocabulary))
-                latent = vectors[terms].sum(axis=1)
-                return latent * (np.sqrt(known_share[chosen]) / np.maximum(np.linalg.norm(latent, axis=1), 1e-9))[:, None]
+                latent = vectors[terms[:, 0]]
+                for place in range(1, PASSAGE):
+                    latent += vectors[terms[:, place]]
+                scale = np.sqrt(known_share[chosen]) / np.maximum(np.linalg.norm(latent, axis=1), 1e-9)
+                return latent * scale.astype(np.float32)[:, None]
 
             best: dict[tuple[int, int], list[tuple[float, int]]] = {}
             for low in range(0, len(near), 1024):
