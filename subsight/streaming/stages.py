@@ -4,31 +4,35 @@ A late promo changes the stage of later payments of its subscription, so a
 micro-batch cannot just add its rows to the counts. Subscriptions are spread
 over ``buckets`` by a hash of ``(email, package_id)``, and each batch
 
-1. appends its raw rows to ``raw/batch_id=<n>`` (a replay overwrites them);
-2. finds the subscriptions it touches - those of its rows and of the stored
-   rows sharing their payment ids (a copy can move a payment to another
+1. appends its rows to the stored history of their buckets, and their payment
+   ids with the bucket to a narrow index that is spread by id (a replay
+   overwrites both);
+2. finds the subscriptions it touches in the index - those of its rows and of
+   stored rows sharing their payment ids (a copy can move a payment to another
    subscription);
 3. reclassifies the whole history of exactly those subscriptions from the raw
    rows, so repeated payment ids still count once;
-4. rewrites only the touched buckets of the staged table and of the
+4. replaces only the touched buckets of the staged table and of the
    per-bucket weekly summary.
 
 Within one package an e-mail lives in exactly one bucket, so distinct payers
 per (week, package, stage) add up across buckets: the current counts are a
-small sum over the per-bucket summaries. A batch's work is proportional to
-the buckets it touches, not to the whole history. Progress is checkpointed;
-a replayed batch recomputes the same buckets from the same raw rows.
+small sum over the per-bucket summaries. History is read from the touched
+buckets, and from others only where they hold a copy of a touched payment.
+Progress is checkpointed; a replayed batch recomputes the same buckets from the
+same rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+from pyspark.sql.types import IntegerType, LongType, StructType
 
 from subsight import session
 from subsight.plans.conversions import MONEY, payment_stages, with_iso_week
 from subsight.streaming.sources import parquet_stream, run_to_end
+from subsight.streaming.state import PartitionedTable
 
 SUBSCRIPTION = ["email", "package_id"]
 SUMMARY_KEYS = ["iso_year", "iso_week", "package_id", "stage"]
@@ -38,27 +42,39 @@ def bucket_of(buckets: int) -> Column:
     return F.pmod(F.xxhash64(*SUBSCRIPTION), F.lit(buckets)).cast("int")
 
 
-def restage(all_raw: DataFrame, batch: DataFrame, rule: str = "after_promo") -> tuple[DataFrame, DataFrame]:
-    """Touched subscriptions and their freshly classified payments."""
-    ids = batch.select("payment_id").distinct()
-    touched = (all_raw.select("payment_id", *SUBSCRIPTION).join(ids, "payment_id", "left_semi")
-               .select(*SUBSCRIPTION).filter(F.col("email").isNotNull()).distinct())
-    sub_ids = all_raw.join(touched, SUBSCRIPTION, "left_semi").select("payment_id").distinct()
-    rows = all_raw.join(sub_ids, "payment_id", "left_semi")
-    staged = payment_stages(rows, rule, materialize=False).join(touched, SUBSCRIPTION, "left_semi")
-    return touched, staged
+class History:
+    """All rows received so far by subscription bucket, and an index from payment ids to buckets."""
 
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, buckets: int):
+        self.spark, self.root, self.buckets = spark, root, buckets
+        kept = lambda *names: StructType([schema[n] for n in names]).add("bucket", IntegerType())
+        self.row_schema = kept(*schema.names).add("batch_id", LongType())
+        self.id_schema = kept("payment_id", *SUBSCRIPTION).add("id_part", IntegerType()).add("batch_id", LongType())
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    def _id_part(self) -> Column:
+        return F.pmod(F.xxhash64("payment_id"), F.lit(self.buckets)).cast("int").alias("id_part")
+
+    def append(self, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("bucket", bucket_of(self.buckets))
+        ids = rows.select("payment_id", *SUBSCRIPTION, "bucket", self._id_part()).distinct()
+        for df, name, key in ((rows, "rows", "bucket"), (ids, "ids", "id_part")):
+            (df.hint("rebalance", key).write.mode("overwrite").option("partitionOverwriteMode", "static")
+             .partitionBy(key).parquet(f"{self.root}/{name}/batch_id={batch_id}"))
+
+    def rows(self, buckets: list[int], up_to: int) -> DataFrame:
+        return (self.spark.read.schema(self.row_schema).parquet(f"{self.root}/rows")
+                .filter(F.col("bucket").isin(buckets) & (F.col("batch_id") <= up_to)).drop("bucket", "batch_id"))
+
+    def find(self, ids: DataFrame, up_to: int) -> DataFrame:
+        """Index entries (payment_id, subscription, bucket) of these payment ids."""
+        parts = values(ids.select(self._id_part()))
+        return (self.spark.read.schema(self.id_schema).parquet(f"{self.root}/ids")
+                .filter(F.col("id_part").isin(parts) & (F.col("batch_id") <= up_to)).join(ids, "payment_id", "left_semi"))
 
 
-def _replace_buckets(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
+def values(df: DataFrame) -> list[int]:
+    """The different values of a column of bucket numbers."""
+    return [r[0] for r in df.distinct().collect()]
 
 
 def start_stage_counts(spark: SparkSession, source_dir: str, state_dir: str, checkpoint: str, schema,
@@ -66,34 +82,30 @@ def start_stage_counts(spark: SparkSession, source_dir: str, state_dir: str, che
                        rule: str = "after_promo", buckets: int = 64, available_now: bool = True):
     """Start the stream; returns the running ``StreamingQuery``."""
     payments = parquet_stream(spark, source_dir, schema, glob, max_files_per_trigger)
-    raw_dir, staged_dir, summary_dir = f"{state_dir}/raw", f"{state_dir}/staged", f"{state_dir}/summary"
+    history = History(spark, f"{state_dir}/history", schema, buckets)
+    staged_table = PartitionedTable(spark, f"{state_dir}/staged", "bucket")
+    summary_table = PartitionedTable(spark, f"{state_dir}/summary", "bucket")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{raw_dir}/batch_id={batch_id}")
-        all_raw = spark.read.parquet(raw_dir).filter(F.col("batch_id") <= batch_id).drop("batch_id")
-        touched, fresh = restage(all_raw, batch, rule)
-        touched = touched.withColumn("bucket", bucket_of(buckets))
-        fresh = fresh.withColumn("bucket", bucket_of(buckets))
-        hit = [r[0] for r in touched.select("bucket").distinct().collect()]
-        if not hit:
-            return
-        # One marker row (all else null) per touched bucket, so a bucket whose
-        # new content is empty is still replaced rather than left stale.
-        markers = spark.createDataFrame([(int(b),) for b in hit], "bucket int")
-        current = _read(spark, staged_dir)
-        content = fresh
+        def store(df: DataFrame, name: str) -> DataFrame:
+            path = f"{state_dir}/work/batch_id={batch_id}/{name}"
+            df.write.mode("overwrite").parquet(path)
+            return spark.read.parquet(path)
+
+        history.append(batch, batch_id)
+        touched = store(history.find(batch.select("payment_id").distinct(), batch_id)
+                        .select(*SUBSCRIPTION, "bucket").dropna().distinct(), "touched")
+        hit = values(touched.select("bucket"))
+        ids = store(history.rows(hit, batch_id).join(touched, SUBSCRIPTION, "left_semi").select("payment_id").distinct(), "ids")
+        # Copies of a payment may belong to subscriptions in other buckets.
+        rows = history.rows(values(history.find(ids, batch_id).select("bucket")), batch_id).join(ids, "payment_id", "left_semi")
+        content = (payment_stages(rows, rule, materialize=False).join(touched, SUBSCRIPTION, "left_semi")
+                   .withColumn("bucket", bucket_of(buckets)))
+        current = staged_table.read(hit, before=batch_id)
         if current is not None:
-            kept = (current.filter(F.col("bucket").isin(hit) & F.col("payment_id").isNotNull())
-                    .join(touched, SUBSCRIPTION + ["bucket"], "left_anti"))
-            content = kept.unionByName(fresh)
-        content = content.unionByName(markers, allowMissingColumns=True)
-        # Written aside first: the table cannot be overwritten while it is read.
-        work = f"{state_dir}/work/batch_id={batch_id}"
-        content.write.mode("overwrite").parquet(work)
-        content = spark.read.parquet(work)
-        _replace_buckets(content, staged_dir)
-        per_bucket = _bucket_summary(content.filter(F.col("paid_at").isNotNull()))
-        _replace_buckets(per_bucket.unionByName(markers, allowMissingColumns=True), summary_dir)
+            content = current.join(touched, SUBSCRIPTION, "left_anti").unionByName(content)
+        content = staged_table.write(content, hit, batch_id)
+        summary_table.write(_bucket_summary(content.filter(F.col("paid_at").isNotNull())), hit, batch_id)
 
     writer = payments.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -111,10 +123,10 @@ def _bucket_summary(staged: DataFrame) -> DataFrame:
 
 def current_stage_counts(spark: SparkSession, state_dir: str) -> DataFrame | None:
     """The weekly counts so far: per-bucket summaries added up."""
-    per_bucket = _read(spark, f"{state_dir}/summary")
+    per_bucket = PartitionedTable(spark, f"{state_dir}/summary", "bucket").read()
     if per_bucket is None:
         return None
-    return per_bucket.filter(F.col("stage").isNotNull()).groupBy(*SUMMARY_KEYS).agg(
+    return per_bucket.groupBy(*SUMMARY_KEYS).agg(
         F.sum("payments").cast("long").alias("payments"),
         F.sum("revenue").cast(MONEY).alias("revenue"),
         F.sum("payers").cast("long").alias("payers"))

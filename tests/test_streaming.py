@@ -14,9 +14,11 @@ from subsight.plans.marketing import daily_kpi
 from subsight.sources.analytics import RESPONSE_SCHEMA
 from subsight.sources.exports import parse_export_lines
 from subsight.streaming.exports import ingested_payments, start_export_ingest
-from subsight.streaming.kpi import current_kpi, start_kpi_stream
+from subsight.streaming.kpi import current_kpi, run_kpi_stream_daily, start_kpi_stream
 from subsight.streaming.sources import run_to_end
-from subsight.streaming.stages import current_stage_counts, start_stage_counts
+from subsight.streaming.stages import (
+    bucket_of, current_stage_counts, run_payments_stream_stage_counts, start_stage_counts,
+)
 from tests.compare import spark_rows
 
 
@@ -79,3 +81,59 @@ def test_kpi_stream_revisions(spark, sf001):
     got = current_kpi(spark, state)
     want = daily_kpi(responses)
     assert spark_rows(got, want.columns) == spark_rows(want)
+
+
+def spoil(folder, wanted):
+    """Make the data files unreadable whose path ``wanted`` accepts; returns how many."""
+    spoilt = 0
+    for path, _, names in os.walk(folder):
+        for name in names:
+            if name.endswith(".parquet") and wanted(path):
+                os.remove(os.path.join(path, f".{name}.crc"))
+                with open(os.path.join(path, name), "wb") as f:
+                    f.write(b"unreadable")
+                spoilt += 1
+    return spoilt
+
+
+def test_stage_counts_leave_other_buckets_alone(spark, sf001):
+    payments = spark.read.parquet(f"{sf001}/payments.parquet")
+    base = tempfile.mkdtemp(prefix="buckets-")
+    landing, state, ckpt = f"{base}/landing", f"{base}/state", f"{base}/ckpt"
+    os.makedirs(landing)
+    land(payments, landing, "all")
+    run_to_end(start_stage_counts(spark, landing, state, ckpt, payments.schema))
+    # A made-up payment of one subscription, with an id of its own.
+    one = payments.filter("email IS NOT NULL AND package_id IS NOT NULL").limit(1).withColumn("payment_id", F.lit("made-up-1"))
+    land(one, landing, "one")
+    one = spark.read.schema(payments.schema).parquet(f"{landing}/one.parquet")
+    own = payments.join(one.select("email", "package_id"), ["email", "package_id"], "left_semi").select("payment_id")
+    buckets = payments.join(own, "payment_id", "left_semi").unionByName(one).select(bucket_of(64)).distinct().collect()
+    needed = {f"bucket={r[0]}" for r in buckets}
+    assert spoil(state, lambda path: "bucket=" in path and os.path.basename(path) not in needed) > 50
+    run_to_end(start_stage_counts(spark, landing, state, ckpt, payments.schema))
+    (touched,) = [d for d in os.listdir(f"{state}/staged/v=1") if d.startswith("bucket=")]
+    assert touched in needed
+
+
+def test_kpi_stream_leaves_other_months_alone(spark, sf001):
+    responses = spark.read.parquet(f"{sf001}/api_responses.parquet").select(*[f.name for f in RESPONSE_SCHEMA.fields])
+    base = tempfile.mkdtemp(prefix="months-")
+    landing, state, ckpt = f"{base}/landing", f"{base}/state", f"{base}/ckpt"
+    os.makedirs(landing)
+    land(responses, landing, "all")
+    run_to_end(start_kpi_stream(spark, landing, state, ckpt))
+    again = responses.filter("report = 'traffic' AND date_from IS NOT NULL").orderBy("date_from", "response_id").limit(1)
+    month = again.first().date_from.strftime("in_month=%Y%m")
+    land(again, landing, "again")
+    assert spoil(state, lambda path: "in_month=" in path and os.path.basename(path) != month) > 2
+    run_to_end(start_kpi_stream(spark, landing, state, ckpt))
+    for table in ("latest", "kpi"):
+        assert [d for d in os.listdir(f"{state}/{table}/v=1") if d.startswith("in_month=")] == [month]
+
+
+def test_streams_of_empty_tables(spark, sf001, tmp_path):
+    for table in ("payments", "api_responses"):
+        land(spark.read.parquet(f"{sf001}/{table}.parquet").limit(0), str(tmp_path), table)
+    assert run_payments_stream_stage_counts(spark, str(tmp_path)).count() == 0
+    assert run_kpi_stream_daily(spark, str(tmp_path)).count() == 0
