@@ -27,6 +27,8 @@ NGRAMS = (3, 4, 5)
 BUCKET_BITS = 17
 #: Stands in for every word that begins a repeated passage, so that repetition has a vector of its own.
 REPEATED = b"\n"
+#: Bytes of text scored at once: the work arrays take many times as much memory.
+SCORED_BYTES = 1 << 20
 _SAMPLE = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("quality", pa.int32())])
 
 
@@ -153,7 +155,7 @@ def score_quality(docs: DataFrame, model: QualityModel, accept: float = 0.7) ->
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
+        for piece in pieces(batches, size=SCORED_BYTES):
             value = shared.value.score(piece.column("text"))
             yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(value), pa.array((value >= accept).astype(np.int32))],
                                              [*piece.schema.names, "score", "predicted"])

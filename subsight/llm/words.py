@@ -115,11 +115,11 @@ class Words:
         return np.flatnonzero(np.arange(len(self)) <= last)
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches into runs of rows holding about PIECE_BYTES of text."""
+def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches into runs of rows holding about ``size`` bytes of text."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        piece = np.cumsum(sizes, dtype=np.int64) // PIECE_BYTES
+        piece = np.cumsum(sizes, dtype=np.int64) // size
         cuts = np.flatnonzero(np.diff(piece)) + 1
         for low, high in zip([0, *cuts], [*cuts, batch.num_rows]):
             if high > low:
