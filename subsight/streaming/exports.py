@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from subsight import session
 from subsight.sources.exports import EXPORT_COLUMNS, parse_export_lines
-from subsight.streaming.sources import parquet_stream, run_to_end
+from subsight.streaming.sources import landed_table, parquet_stream, run_to_end
 
 LINE_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -49,6 +49,6 @@ def ingested_payments(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def run_export_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
     base = session.run_dir(spark, "export_ingest_stream")
-    query = start_export_ingest(spark, root, f"{base}/tables", f"{base}/checkpoint", glob="export_lines.parquet")
+    query = start_export_ingest(spark, landed_table(root, "export_lines"), f"{base}/tables", f"{base}/checkpoint")
     run_to_end(query)
     return ingested_payments(spark, f"{base}/tables")

@@ -16,6 +16,14 @@ def parquet_stream(spark: SparkSession, folder: str, schema, glob: str | None =
     return reader.parquet(folder)
 
 
+def landed_table(root: str, name: str) -> str:
+    """The stream source for table ``name`` of ``root``, be it one Parquet file or a folder of them.
+
+    The braces make the path a pattern: a stream takes a plain path for a folder and refuses a single file.
+    """
+    return f"{root.rstrip('/')}/{{{name}.parquet}}"
+
+
 def run_to_end(query) -> None:
     """Wait for an ``availableNow`` query and surface its failure, if any."""
     query.awaitTermination()

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from subsight.plans.conversions import weekly_stage_summary, payment_stages
 from subsight.plans.marketing import daily_kpi
 from subsight.sources.analytics import RESPONSE_SCHEMA
-from subsight.sources.exports import parse_export_lines
-from subsight.streaming.exports import ingested_payments, start_export_ingest
+from subsight.sources.exports import parse_export_lines, run_payment_export_ingest
+from subsight.streaming.exports import ingested_payments, run_export_ingest_stream, start_export_ingest
 from subsight.streaming.kpi import current_kpi, run_kpi_stream_daily, start_kpi_stream
 from subsight.streaming.sources import run_to_end
 from subsight.streaming.stages import (
@@ -137,3 +137,14 @@ def test_streams_of_empty_tables(spark, sf001, tmp_path):
         land(spark.read.parquet(f"{sf001}/{table}.parquet").limit(0), str(tmp_path), table)
     assert run_payments_stream_stage_counts(spark, str(tmp_path)).count() == 0
     assert run_kpi_stream_daily(spark, str(tmp_path)).count() == 0
+
+
+def check_folder_of_files(spark, source, root, table, stream, batch):
+    """A stream over a table kept as a folder of several files gives all that the batch job does."""
+    spark.read.parquet(f"{source}/{table}.parquet").repartition(3).write.parquet(f"{root}/{table}.parquet")
+    got, want = stream(spark, root), batch(spark, source)
+    assert want.count() > 0 and spark_rows(got, want.columns) == spark_rows(want)
+
+
+def test_export_ingest_of_a_folder_of_files(spark, sf001, tmp_path):
+    check_folder_of_files(spark, sf001, str(tmp_path), "export_lines", run_export_ingest_stream, run_payment_export_ingest)
