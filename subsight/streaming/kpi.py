@@ -19,7 +19,7 @@ from subsight.operators.dedup import keep_last
 from subsight.operators.merge import upsert
 from subsight.plans.marketing import KPI_MEASURES, daily_kpi
 from subsight.sources.analytics import REQUEST, RESPONSE_SCHEMA, is_success
-from subsight.streaming.sources import parquet_stream, run_to_end
+from subsight.streaming.sources import landed_table, parquet_stream, run_to_end
 from subsight.streaming.state import PartitionedTable
 
 DAILY_REPORTS = ("acquisition", "traffic", "traffic_totals")
@@ -67,6 +67,6 @@ def current_kpi(spark: SparkSession, state_dir: str) -> DataFrame | None:
 
 def run_kpi_stream_daily(spark: SparkSession, root: str) -> DataFrame:
     base = session.run_dir(spark, "kpi_stream_daily")
-    query = start_kpi_stream(spark, root, f"{base}/state", f"{base}/checkpoint", glob="api_responses.parquet")
+    query = start_kpi_stream(spark, landed_table(root, "api_responses"), f"{base}/state", f"{base}/checkpoint")
     run_to_end(query)
     return current_kpi(spark, f"{base}/state").select("account_id", "date", *KPI_MEASURES)

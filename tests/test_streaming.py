@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from subsight.plans.conversions import weekly_stage_summary, payment_stages
-from subsight.plans.marketing import daily_kpi
+from subsight.plans.marketing import daily_kpi, run_daily_kpi
 from subsight.sources.analytics import RESPONSE_SCHEMA
 from subsight.sources.exports import parse_export_lines, run_payment_export_ingest
 from subsight.streaming.exports import ingested_payments, run_export_ingest_stream, start_export_ingest
@@ -148,3 +148,7 @@ def check_folder_of_files(spark, source, root, table, stream, batch):
 
 def test_export_ingest_of_a_folder_of_files(spark, sf001, tmp_path):
     check_folder_of_files(spark, sf001, str(tmp_path), "export_lines", run_export_ingest_stream, run_payment_export_ingest)
+
+
+def test_kpi_stream_of_a_folder_of_files(spark, sf001, tmp_path):
+    check_folder_of_files(spark, sf001, str(tmp_path), "api_responses", run_kpi_stream_daily, run_daily_kpi)
