@@ -31,7 +31,7 @@ from pyspark.sql.types import IntegerType, LongType, StructType
 
 from subsight import session
 from subsight.plans.conversions import MONEY, payment_stages, with_iso_week
-from subsight.streaming.sources import parquet_stream, run_to_end
+from subsight.streaming.sources import landed_table, parquet_stream, run_to_end
 from subsight.streaming.state import PartitionedTable
 
 SUBSCRIPTION = ["email", "package_id"]
@@ -137,6 +137,6 @@ def run_payments_stream_stage_counts(spark: SparkSession, root: str) -> DataFram
 
     schema = read_table(spark, root, "payments").schema
     base = session.run_dir(spark, "payments_stream_stage_counts")
-    query = start_stage_counts(spark, root, f"{base}/state", f"{base}/checkpoint", schema, glob="payments.parquet")
+    query = start_stage_counts(spark, landed_table(root, "payments"), f"{base}/state", f"{base}/checkpoint", schema)
     run_to_end(query)
     return current_stage_counts(spark, f"{base}/state")

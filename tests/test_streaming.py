@@ -9,7 +9,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from subsight.plans.conversions import weekly_stage_summary, payment_stages
+from subsight.plans.conversions import run_weekly_stage_summary, weekly_stage_summary, payment_stages
 from subsight.plans.marketing import daily_kpi, run_daily_kpi
 from subsight.sources.analytics import RESPONSE_SCHEMA
 from subsight.sources.exports import parse_export_lines, run_payment_export_ingest
@@ -152,3 +152,7 @@ def test_export_ingest_of_a_folder_of_files(spark, sf001, tmp_path):
 
 def test_kpi_stream_of_a_folder_of_files(spark, sf001, tmp_path):
     check_folder_of_files(spark, sf001, str(tmp_path), "api_responses", run_kpi_stream_daily, run_daily_kpi)
+
+
+def test_stage_counts_of_a_folder_of_files(spark, sf001, tmp_path):
+    check_folder_of_files(spark, sf001, str(tmp_path), "payments", run_payments_stream_stage_counts, run_weekly_stage_summary)
