@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subsight.functions.dates import as_date, previous_week, week_start
@@ -171,19 +171,36 @@ def kpi_history(responses: DataFrame) -> DataFrame:
     dropped. ``known_to`` is null in the rows that still hold, which equal
     :func:`daily_kpi`.
     """
-    fetched = responses.filter(F.col("report").isin(*DAILY_REPORTS) & is_success()).withColumn("valid_to", F.lead("fetched_at").over(
-        Window.partitionBy(*REQUEST).orderBy("fetched_at", "response_id")))
+    fetched = responses.filter(F.col("report").isin(*DAILY_REPORTS) & is_success())
     day = ["account_id", "date_from"]
     # Of two fetches at one moment the later response counts; the other was never valid.
-    valid = kpi_sums(fetched.where("valid_to IS NULL OR valid_to > fetched_at"), [*day, "fetched_at", "valid_to", "response_id"])
-    valid = session.materialize(valid, "kpi_fetches")
+    valid = keep_last(fetched.select(*REQUEST, "fetched_at", "response_id", "body"), [*REQUEST, "fetched_at"], ["response_id"])
+    request = F.struct(*REQUEST).alias("request")
+    valid = _in_turn(kpi_sums(valid.select("*", request), [*day, "request", "fetched_at"]), [*day, "request"], "fetched_at", "valid_to")
+    valid = session.materialize(valid.drop("request"), "kpi_fetches")
     moments = valid.select(*day, F.col("fetched_at").alias("known_from")).distinct()
     known = moments.join(valid, day).where("fetched_at <= known_from AND (valid_to IS NULL OR known_from < valid_to)")
     rows = add_kpi_sums(known, [*day, "known_from"]).select("account_id", F.col("date_from").alias("date"), "known_from", *kpi_measures())
-    in_time = Window.partitionBy("account_id", "date").orderBy("known_from")
-    figures = F.struct(*KPI_MEASURES)
-    changed = rows.withColumn("_before", F.lag(figures).over(in_time)).where(F.col("_before").isNull() | (F.col("_before") != figures))
-    return changed.select("account_id", "date", "known_from", F.lead("known_from").over(in_time).alias("known_to"), *KPI_MEASURES)
+    spans = _in_turn(rows, ["account_id", "date"], "known_from", "known_to", changed=KPI_MEASURES)
+    return spans.select("account_id", "date", "known_from", "known_to", *KPI_MEASURES)
+
+
+def _in_turn(rows: DataFrame, keys: Sequence[str], start: str, end: str, changed: Sequence[str] = ()) -> DataFrame:
+    """Rows that follow each other within ``keys``, each with the next one's ``start`` as its ``end``.
+
+    With ``changed``, rows that equal the one before in these columns are left
+    out first. A key's rows are its fetches, or the moments of these: a short list.
+    """
+    rest = [c for c in rows.columns if c not in keys and c != start]
+    turns = rows.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(start, *rest))).alias("_turns"))
+    if changed:
+        def differs(row, i):
+            before = F.get("_turns", i - 1)
+            return (i == 0) | (F.struct(*[row[c] for c in changed]) != F.struct(*[before[c] for c in changed]))
+
+        turns = turns.withColumn("_turns", F.filter("_turns", differs))
+    each = turns.select(*keys, "_turns", F.posexplode("_turns").alias("_i", "_row"))
+    return each.select(*keys, f"_row.{start}", F.get("_turns", F.col("_i") + 1)[start].alias(end), *[f"_row.{c}" for c in rest])
 
 
 def kpi_ratios(kpi: DataFrame, cells: DataFrame, numerator: str = "row_11",
