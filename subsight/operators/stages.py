@@ -28,6 +28,8 @@ skew handling.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,42 +54,71 @@ def _eligible(rule: str) -> Column:
     not_promo_auto = ~F.col("_promo") & F.col("_auto")
     if rule == "first_autopay":
         return not_promo_auto
-    after_promo = F.coalesce(F.col("_k") > F.col("_fp"), F.lit(False))
+    after_promo = F.coalesce(order_key() > F.col("_fp"), F.lit(False))
     eligible = not_promo_auto & after_promo
     if rule == "promo_or_primary":
-        no_promo_before = F.col("_fp").isNull() | (F.col("_k") < F.col("_fp"))
+        no_promo_before = F.col("_fp").isNull() | (order_key() < F.col("_fp"))
         eligible = eligible | (~F.col("_promo") & F.col("_prim") & no_promo_before)
     return eligible
 
 
+def _with_kinds(payments: DataFrame) -> DataFrame:
+    kind = norm("payment_type")
+    return (payments
+            .withColumn("_promo", F.coalesce(F.col("promo") == 1, F.lit(False)))
+            .withColumn("_auto", F.coalesce(kind == AUTOPAY, F.lit(False)))
+            .withColumn("_prim", F.coalesce(kind == PRIMARY, F.lit(False))))
+
+
+def _stage(rule: str, first: str) -> Column:
+    """A payment's stage, given ``_fp`` and in ``first`` the key of its subscription's first eligible payment."""
+    return (F.when(F.col("_promo"), "promo")
+            .when(_eligible(rule) & (order_key() == F.col(first)), "full")
+            .when(F.col("_auto") & F.coalesce(order_key() > F.col(first), F.lit(False)), "repeat")
+            .otherwise("other"))
+
+
+def _check(rule: str) -> None:
+    if rule not in RULES:
+        raise ValueError(f"unknown rule {rule!r}; expected one of {RULES}")
+
+
 def classify_payments(payments: DataFrame, rule: str = "after_promo",
                       keys=SUBSCRIPTION, stage_col: str = "stage") -> DataFrame:
     """Add ``stage_col`` to each payment (one row per payment, keys non-null)."""
-    if rule not in RULES:
-        raise ValueError(f"unknown rule {rule!r}; expected one of {RULES}")
+    _check(rule)
     keys = list(keys)
-    kind = norm("payment_type")
-    df = (payments
-          .withColumn("_k", order_key())
-          .withColumn("_promo", F.coalesce(F.col("promo") == 1, F.lit(False)))
-          .withColumn("_auto", F.coalesce(kind == AUTOPAY, F.lit(False)))
-          .withColumn("_prim", F.coalesce(kind == PRIMARY, F.lit(False))))
+    df = _with_kinds(payments)
+    key_type = payments.select(order_key().alias("k")).schema["k"].dataType
 
     if rule == "first_autopay":
         per_sub = df.groupBy(*keys).agg(
-            F.min(F.when(_eligible(rule), F.col("_k"))).alias("_fe"),
-            F.lit(None).cast(df.schema["_k"].dataType).alias("_fp"))
+            F.min(F.when(_eligible(rule), order_key())).alias("_fe"),
+            F.lit(None).cast(key_type).alias("_fp"))
     else:
-        first_promo = df.groupBy(*keys).agg(F.min(F.when(F.col("_promo"), F.col("_k"))).alias("_fp"))
+        first_promo = df.groupBy(*keys).agg(F.min(F.when(F.col("_promo"), order_key())).alias("_fp"))
         per_sub = df.join(first_promo, keys).groupBy(*keys).agg(
-            F.min(F.when(_eligible(rule), F.col("_k"))).alias("_fe"),
+            F.min(F.when(_eligible(rule), order_key())).alias("_fe"),
             F.max("_fp").alias("_fp"))
     # One join of the rows with both per-subscription minimums.
-    df = df.join(per_sub, keys)
-    eligible = _eligible(rule)
-    stage = (F.when(F.col("_promo"), "promo")
-             .when(eligible & (F.col("_k") == F.col("_fe")), "full")
-             .when(F.col("_auto") & F.coalesce(F.col("_k") > F.col("_fe"), F.lit(False)), "repeat")
-             .otherwise("other"))
-    out = df.withColumn(stage_col, stage)
-    return out.select(*payments.columns, stage_col)
+    return df.join(per_sub, keys).withColumn(stage_col, _stage(rule, "_fe")).select(*payments.columns, stage_col)
+
+
+def classify_by_rules(payments: DataFrame, rules: Mapping[str, str], columns: Sequence[str], keys=SUBSCRIPTION) -> DataFrame:
+    """``columns`` of each payment and its stage under several rules: ``rules`` names the rule of each new column.
+
+    The same stages as those of :func:`classify_payments`, for results that are
+    stored whole: all rules share the first promos and both joins. The first
+    eligible payment is taken with all its columns, not its key alone, so both
+    joins read the same columns and Spark shuffles the rows once for the two.
+    """
+    for rule in rules.values():
+        _check(rule)
+    keys = list(keys)
+    df = _with_kinds(payments).select(*columns, "_promo", "_auto", "_prim")
+    first_promo = df.groupBy(*keys).agg(F.min(F.when(F.col("_promo"), order_key())).alias("_fp"))
+    row = F.struct(order_key().alias("key"), *[c for c in df.columns if c not in keys])
+    per_sub = df.join(first_promo, keys).groupBy(*keys).agg(
+        F.max("_fp").alias("_fp"), *[F.min(F.when(_eligible(rule), row)).alias(f"_first_{name}") for name, rule in rules.items()])
+    return df.join(per_sub, keys).select(
+        *columns, *[_stage(rule, f"_first_{name}.key").alias(name) for name, rule in rules.items()])

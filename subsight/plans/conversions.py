@@ -12,7 +12,7 @@ folder and apply the defaults of the scheduled reports.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from subsight.operators.attribution import (
 )
 from subsight.operators.dedup import keep_first
 from subsight.operators.distinct import approx_distinct
-from subsight.operators.stages import classify_payments
+from subsight.operators.stages import classify_by_rules, classify_payments
 from subsight.sources.notes import exclusion_pairs
 from subsight.tables import read_table
 
@@ -87,6 +87,11 @@ def payment_stages(payments: DataFrame, rule: str = "after_promo", materialize:
     return classify_payments(ok, rule).select(*STAGE_COLUMNS, "stage")
 
 
+def payment_stages_by_rules(payments: DataFrame, rules: Mapping[str, str], unique: bool = False) -> DataFrame:
+    """Every successful payment with its stage under several rules, one column for each entry of ``rules``."""
+    return classify_by_rules(successful_payments(payments, unique=unique), rules, STAGE_COLUMNS)
+
+
 def with_month(df: DataFrame, ts: str = "paid_at") -> DataFrame:
     return df.withColumn("year", D.year(ts)).withColumn("month", D.month(ts))
 

@@ -46,9 +46,10 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     """Write a snapshot to a new location and return it read back from there.
 
     Reading back cuts the lineage: later steps and reruns start from the
-    stored files, not from a recomputation of the inputs.
+    stored files, not from a recomputation of the inputs. Zstandard stores
+    payment and device ids, which hardly repeat, in about half the space.
     """
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -7,7 +7,7 @@ import itertools
 
 import pytest
 
-from subsight.operators.stages import RULES, classify_payments
+from subsight.operators.stages import RULES, classify_by_rules, classify_payments
 
 # One payment: (promo flag, payment type as exported). The last two symbols are
 # dirty spellings: a missing type, and a missing promo flag with a padded,
@@ -116,3 +116,19 @@ def test_classifier_plan_has_no_window_or_python(spark, sequences):
     plan = classify_payments(df, "after_promo")._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan
     assert "PythonUDF" not in plan and "EvalPython" not in plan
+
+
+def test_several_rules_at_once_shuffle_the_rows_once(spark, sequences):
+    df, _ = sequences
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = classify_by_rules(df, {rule: rule for rule in RULES}, ["payment_id", "email", "package_id", "paid_at"])
+        together = {r["payment_id"]: r for r in out.collect()}
+        plan = out._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "ReusedExchange" in plan
+    for rule in RULES:
+        alone = {r["payment_id"]: r["stage"] for r in classify_payments(df, rule).collect()}
+        assert alone == {i: r[rule] for i, r in together.items()}
