@@ -160,14 +160,16 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             yield pa.RecordBatch.from_arrays(
-                [piece.column("text_key"), piece.column("buckets"), *map(pa.array, sketches(piece.column("text")).T)],
-                ["node", "buckets", *SKETCH])
-
-    # A text is in one bucket a band at most, so these lists are short.
-    own = split.groupBy(F.col("node").alias("text_key")).agg(F.collect_list("bucket").alias("buckets"))
-    sketched = texts.join(own, "text_key").select("text_key", "text", "buckets").mapInArrow(
-        sketch, "node long, buckets array<long>, " + ", ".join(f"{part} long" for part in SKETCH))
-    split = materialize(split.join(sketched, "node"), "split-buckets")
+                [*(piece.column(c) for c in ("text_key", "root", "buckets", "mains")), *map(pa.array, sketches(piece.column("text")).T)],
+                ["node", "root", "buckets", "mains", *SKETCH])
+
+    # A text is in one bucket a band at most, so these lists are short. They travel with the text and need no join back.
+    own = split.groupBy(F.col("node").alias("text_key"), "root").agg(F.collect_list(F.struct("bucket", "main")).alias("places"))
+    sketched = texts.join(own, "text_key").select(
+        "text_key", "text", "root", F.col("places.bucket").alias("buckets"), F.col("places.main").alias("mains")).mapInArrow(
+        sketch, "node long, root long, buckets array<long>, mains array<long>, " + ", ".join(f"{part} long" for part in SKETCH))
+    split = materialize(sketched.selectExpr("node", "root", "buckets", *SKETCH, "inline(arrays_zip(buckets, mains)) AS (bucket, main)"),
+                        "split-buckets")
     strays = split.where("root <> main").select(
         "bucket", F.col("node").alias("other"), F.col("root").alias("other_root"), F.col("buckets").alias("other_buckets"),
         *(F.col(part).alias(f"other_{part}") for part in SKETCH))

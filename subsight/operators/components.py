@@ -14,15 +14,14 @@ def _star(links: DataFrame, keep_larger: bool) -> DataFrame:
     With ``keep_larger`` a node passes on its larger neighbours, else the
     smaller ones and itself. Alternating both shrinks every component to a star.
     """
-    both = links.select("a", "b").union(links.select("b", "a")) if keep_larger else links.select(
+    both = links.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))") if keep_larger else links.select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
     joined = both.join(lowest, "a")
     if keep_larger:
         out = joined.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
     else:
-        out = joined.select(F.col("b").alias("a"), F.col("low").alias("b")).union(
-            lowest.select("a", F.col("low").alias("b")))
+        out = joined.selectExpr("inline(array(struct(b AS a, low AS b), struct(a, low AS b)))")
     return out.where("a <> b").distinct()
 
 
@@ -36,6 +35,8 @@ def _settled(links: DataFrame) -> bool:
 def components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of ``links`` (a, b) but the roots; a root is the smallest node it is linked with."""
     links = materialize(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), "links")
-    while not _settled(links):
+    while True:  # the first round needs no check: links as they come are hardly ever settled, and a round leaves those as they are
         links = materialize(_star(_star(links, True), False), "links")
+        if _settled(links):
+            break
     return links.select(F.col("a").alias("node"), F.col("b").alias("root"))

@@ -153,6 +153,20 @@ def test_components(spark):
     assert roots == {**{i: 1 for i in range(2, 41)}, 101: 100, 102: 100}
 
 
+def test_components_of_settled_and_missing_links(spark):
+    for links in ([(2, 1), (1, 3), (6, 5)], []):
+        roots = {r.node: r.root for r in components.components(spark.createDataFrame(links, "a long, b long")).collect()}
+        assert roots == ({2: 1, 3: 1, 6: 5} if links else {})
+
+
+def test_a_round_of_components_shuffles_no_more_than_it_must(spark):
+    """Each shuffle's tasks cost memory of Spark's driver, however few the links."""
+    links = spark.createDataFrame([(2, 1), (3, 2)], "a long, b long")
+    plan = components._star(components._star(links, True), False)._jdf.queryExecution().executedPlan().toString()
+    assert "Union" not in plan
+    assert plan.count("Exchange hashpartitioning") <= 8
+
+
 def test_leaks_are_found_and_others_left(spark, docs, no_docs):
     leaked, paraphrased = " ".join(LONG.split()[40:70]), LONG.split()[200:240]
     paraphrased[5:9] = ["other", "words"]
