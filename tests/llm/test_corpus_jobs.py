@@ -159,12 +159,13 @@ def test_components_of_settled_and_missing_links(spark):
         assert roots == ({2: 1, 3: 1, 6: 5} if links else {})
 
 
-def test_a_round_of_components_shuffles_no_more_than_it_must(spark):
-    """Each shuffle's tasks cost memory of Spark's driver, however few the links."""
-    links = spark.createDataFrame([(2, 1), (3, 2)], "a long, b long")
-    plan = components._star(components._star(links, True), False)._jdf.queryExecution().executedPlan().toString()
-    assert "Union" not in plan
-    assert plan.count("Exchange hashpartitioning") <= 8
+def test_components_check_once_a_round(spark, monkeypatch):
+    """Each check's tasks cost memory of Spark's driver, however few the links."""
+    calls = []
+    for name in ("_settled", "materialize"):
+        monkeypatch.setattr(components, name, lambda *a, f=getattr(components, name), name=name: calls.append(name) or f(*a))
+    components.components(spark.createDataFrame([(3, 2), (2, 1)], "a long, b long"))
+    assert calls.count("_settled") == calls.count("materialize") - 1  # the links are written once before the first round
 
 
 def test_leaks_are_found_and_others_left(spark, docs, no_docs):
